@@ -120,7 +120,8 @@ def upsert_by_key(stored: DataFrame | None, updates: DataFrame, key: str) -> Dat
     fresh = updates.dropDuplicates([key])
     if stored is None:
         return fresh
-    return stored.join(fresh.select(key), key, "left_anti").unionByName(fresh)
+    kept = stored.join(fresh.select(key), key, "left_anti").select(*updates.columns)
+    return kept.unionByName(fresh)
 
 
 def upsert_fct_orders(spark: SparkSession, folder: str, updates: DataFrame) -> DataFrame:
