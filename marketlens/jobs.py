@@ -166,10 +166,17 @@ def core_rule_checks(spark: SparkSession, base: str) -> DataFrame:
     return rules(warehouse(spark, base))
 
 
-def quality_report(spark: SparkSession, base: str) -> DataFrame:
-    """All 150 declared checks over staging, core and mart tables."""
+def quality_report(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """All 150 declared checks over staging views and the stored core and mart tables.
+
+    The core and mart tables are stored first (under ``target``, by default
+    in the shared checkpoint folder) so that the checks read them once each,
+    as they would in a scheduled build, instead of re-deriving them per check.
+    """
     from marketlens.plans.quality import quality_report as report
-    return report(spark, warehouse(spark, base))
+    from marketlens.plans.warehouse import store_warehouse
+    stored = store_warehouse(spark, Sources(spark, base), target or _store_for(spark, base, "warehouse"))
+    return report(spark, stored)
 
 
 # ---------------------------------------------------------------------------

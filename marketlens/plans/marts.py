@@ -15,7 +15,7 @@ from marketlens.functions.dates import month_start
 from marketlens.functions.keys import surrogate_key
 from marketlens.functions.numeric import exact_mean, exact_ratio, growth, to_money
 from marketlens.operators.analytics import (
-    activity_flag, member_month_spine, month_range, peer_benchmark, period_growth, rolling_retention,
+    member_month_spine, month_range, peer_benchmark, period_growth, rolling_retention,
     sole_owner_orders, top_bottom_n,
 )
 from marketlens.operators.analytics import anchor_month as _anchor_month
@@ -199,12 +199,17 @@ def lines_with_stages(fct_order_items: DataFrame, fct_orders: DataFrame) -> Data
             .join(fct_orders.select("order_id", *STAGE_COLUMNS), "order_id", "left"))
 
 
-def seller_stage_means(lines: DataFrame) -> DataFrame:
-    """Per seller: sums and counts of stage hours, kept exact for later means."""
+def stage_sums() -> list[Column]:
+    """Aggregates: sum and count of each stage's hours, kept exact for later means."""
     aggs = []
     for stage in ("dispatch_time_hours", "transit_time_hours", "delay_delivery_hours"):
         aggs += [F.sum(stage).alias(f"_{stage}_sum"), F.count(stage).alias(f"_{stage}_n")]
-    return lines.groupBy("seller_key").agg(*aggs)
+    return aggs
+
+
+def seller_stage_means(lines: DataFrame) -> DataFrame:
+    """Per seller: sums and counts of stage hours."""
+    return lines.groupBy("seller_key").agg(*stage_sums())
 
 
 def _mean_dec(stage: str) -> Column:
@@ -223,12 +228,13 @@ def mart_seller_performance(fct_order_items: DataFrame, fct_orders: DataFrame, f
     delay is the unweighted mean of the sellers' unrounded means.
     """
     lines = lines_with_stages(fct_order_items, fct_orders)
+    # One aggregation per seller for GMV, orders, stage sums and counts and the last month.
     base = lines.groupBy("seller_key").agg(
         F.sum("price").alias("total_gmv"), F.count_distinct("order_id").alias("orders_count"),
         F.count_if(F.col("delay_delivery_hours") <= 0).alias("_on_time"),
-        F.count("delay_delivery_hours").alias("_with_delay"))
-    stages = seller_stage_means(lines)
-    active = activity_flag(lines, "seller_key", TS, last_purchase_month(fct_orders), months)
+        F.count("delay_delivery_hours").alias("_with_delay"), *stage_sums(),
+        F.max(month_start(TS)).alias("_last_month"))
+    active = F.col("_last_month") >= F.add_months(last_purchase_month(fct_orders), -months)
 
     per_order = (lines.groupBy("order_id").agg(F.min("seller_key").alias("seller_key"),
                                               F.count("*").alias("_lines"))
@@ -249,7 +255,7 @@ def mart_seller_performance(fct_order_items: DataFrame, fct_orders: DataFrame, f
                    exact_ratio(F.sum(F.col("_n") * F.col("is_orphan")), F.sum("_n"), 4, 0).alias("pct_products_no_category")))
 
     sellers = dim_sellers.select("seller_key", "seller_state")
-    card = (base.join(stages, "seller_key").join(active, "seller_key", "left")
+    card = (base.withColumn("is_active", active)
             .join(scores, "seller_key", "left").join(defects, "seller_key", "left")
             .join(sellers, "seller_key", "left")
             .withColumn("_delay_mean", _mean_dec("delay_delivery_hours").cast("decimal(30,12)")))

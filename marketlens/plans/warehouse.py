@@ -146,24 +146,30 @@ def store_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def build_warehouse(spark: SparkSession, raw: Sources, target: str, min_orders: int = 100) -> DataFrame:
-    """Store the 15 core and mart tables under ``target``; return (table_name, row_count).
+def store_warehouse(spark: SparkSession, raw: Sources, target: str, min_orders: int = 100) -> Warehouse:
+    """Store the 15 core and mart tables under ``target``; return a Warehouse reading the stored copies.
 
     Each table replaces its earlier version whole (``overwrite``), so running
     the build twice, or again after a stop part way, leaves the same tables.
     Core tables are stored first and read back, and the marts are planned over
-    the stored files, which cuts lineage at the core layer. Row counts are
-    taken from the stored files, one count job per table.
+    the stored files, which cuts lineage at the core layer.
     """
     built = Warehouse(raw, min_orders)
-    stored: dict[str, str] = {}
     for name in BUILD_ORDER:
         path = f"{target.rstrip('/')}/{name}"
         store_table(getattr(built, name), path)
-        stored[name] = path
         # Later tables read the stored copy, not the plan that produced it.
         built.__dict__[name] = spark.read.parquet(path)
-    counts = [spark.read.parquet(stored[name]).agg(F.count("*").alias("row_count"))
+    return built
+
+
+def build_warehouse(spark: SparkSession, raw: Sources, target: str, min_orders: int = 100) -> DataFrame:
+    """Store the 15 core and mart tables under ``target``; return (table_name, row_count).
+
+    Row counts are taken from the stored files (metadata-only scans).
+    """
+    built = store_warehouse(spark, raw, target, min_orders)
+    counts = [getattr(built, name).agg(F.count("*").alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count")
               for name in BUILD_ORDER]
     out = counts[0]
