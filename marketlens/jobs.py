@@ -14,7 +14,20 @@ from marketlens.sources.tables import Sources
 
 
 def warehouse(spark: SparkSession, base: str, min_orders: int = 100) -> Warehouse:
-    return Warehouse(Sources(spark, base), min_orders)
+    """The warehouse over the raw tables under ``base``.
+
+    When the session names a shared checkpoint folder, core tables are stored
+    there once per job and read back (see ``Warehouse``); otherwise every
+    table is a lazy plan.
+    """
+    return Warehouse(Sources(spark, base), min_orders, store=_shared_or_none(spark, base, "core"))
+
+
+def _shared_or_none(spark: SparkSession, base: str, kind: str) -> str | None:
+    try:
+        return _store_for(spark, base, kind)
+    except RuntimeError:
+        return None
 
 
 def _table(name: str):

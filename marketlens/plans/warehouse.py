@@ -19,11 +19,26 @@ from marketlens.sources.tables import Sources
 
 
 class Warehouse:
-    """Lazy staging, core and mart tables over one set of raw tables."""
+    """Staging, core and mart tables over one set of raw tables.
 
-    def __init__(self, raw: Sources, min_orders: int = 100):
+    Without ``store`` every table is a lazy plan over the raw tables. With
+    ``store`` (a folder in shared storage) each core table, and each mart
+    that other marts read, is written there once when first needed and read
+    back; everything downstream then starts from those files instead of
+    re-deriving the facts from raw tables in every branch of its plan.
+    """
+
+    def __init__(self, raw: Sources, min_orders: int = 100, store: str | None = None):
         self.raw = raw
         self.min_orders = min_orders
+        self.store = store.rstrip("/") if store else None
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.store:
+            return df
+        path = f"{self.store}/{name}"
+        store_table(df, path)
+        return self.raw.spark.read.parquet(path)
 
     # staging
     @cached_property
@@ -65,35 +80,35 @@ class Warehouse:
     # core
     @cached_property
     def dim_dates(self) -> DataFrame:
-        return core.dim_dates(self.orders)
+        return self._keep("dim_dates", core.dim_dates(self.orders))
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return core.dim_customers(self.customers, self.orders)
+        return self._keep("dim_customers", core.dim_customers(self.customers, self.orders))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return core.dim_products(self.products, self.translation)
+        return self._keep("dim_products", core.dim_products(self.products, self.translation))
 
     @cached_property
     def dim_sellers(self) -> DataFrame:
-        return core.dim_sellers(self.sellers)
+        return self._keep("dim_sellers", core.dim_sellers(self.sellers))
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
-        return core.fct_order_items(self.items, self.orders, self.customers, self.products, self.sellers)
+        return self._keep("fct_order_items", core.fct_order_items(self.items, self.orders, self.customers, self.products, self.sellers))
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return core.fct_orders(self.items, self.orders, self.customers)
+        return self._keep("fct_orders", core.fct_orders(self.items, self.orders, self.customers))
 
     @cached_property
     def fct_order_payments(self) -> DataFrame:
-        return core.fct_order_payments(self.payments, self.items)
+        return self._keep("fct_order_payments", core.fct_order_payments(self.payments, self.items))
 
     @cached_property
     def fct_reviews(self) -> DataFrame:
-        return core.fct_reviews(self.reviews, self.items)
+        return self._keep("fct_reviews", core.fct_reviews(self.reviews, self.items))
 
     # marts
     @cached_property
@@ -111,7 +126,7 @@ class Warehouse:
 
     @cached_property
     def mart_catalog_quality(self) -> DataFrame:
-        return marts.mart_catalog_quality(self.dim_products)
+        return self._keep("mart_catalog_quality", marts.mart_catalog_quality(self.dim_products))
 
     @cached_property
     def mart_seller_performance(self) -> DataFrame:
@@ -120,7 +135,8 @@ class Warehouse:
 
     @cached_property
     def mart_customer_analysis(self) -> DataFrame:
-        return marts.mart_customer_analysis(self.dim_customers, self.fct_orders, min_orders=self.min_orders)
+        return self._keep("mart_customer_analysis",
+                          marts.mart_customer_analysis(self.dim_customers, self.fct_orders, min_orders=self.min_orders))
 
     @cached_property
     def mart_payment_preferences(self) -> DataFrame:
@@ -139,6 +155,8 @@ MART_TABLES = ("mart_executive_summary", "mart_top_performers", "mart_product_pe
                "mart_payment_preferences")
 # Marts that read other marts come after them.
 BUILD_ORDER = CORE_TABLES + MART_TABLES
+# Tables a Warehouse with a store writes as soon as they are first needed.
+SELF_STORED = frozenset(CORE_TABLES) | {"mart_catalog_quality", "mart_customer_analysis"}
 
 
 def store_table(df: DataFrame, path: str) -> None:
@@ -154,12 +172,11 @@ def store_warehouse(spark: SparkSession, raw: Sources, target: str, min_orders:
     Core tables are stored first and read back, and the marts are planned over
     the stored files, which cuts lineage at the core layer.
     """
-    built = Warehouse(raw, min_orders)
+    built = Warehouse(raw, min_orders, store=target)
     for name in BUILD_ORDER:
-        path = f"{target.rstrip('/')}/{name}"
-        store_table(getattr(built, name), path)
-        # Later tables read the stored copy, not the plan that produced it.
-        built.__dict__[name] = spark.read.parquet(path)
+        df = getattr(built, name)
+        if name not in SELF_STORED:
+            built.__dict__[name] = built._keep(name, df)
     return built
 
 
