@@ -13,14 +13,16 @@ from marketlens.plans.warehouse import Warehouse
 from marketlens.sources.tables import Sources
 
 
-def warehouse(spark: SparkSession, base: str, min_orders: int = 100) -> Warehouse:
+def warehouse(spark: SparkSession, base: str, min_orders: int = 100, stored: bool = False) -> Warehouse:
     """The warehouse over the raw tables under ``base``.
 
-    When the session names a shared checkpoint folder, core tables are stored
-    there once per job and read back (see ``Warehouse``); otherwise every
+    With ``stored`` (for jobs whose plan reads the shared facts in several
+    branches) and a shared checkpoint folder named by the session, the line
+    and order facts are stored there once and read back; otherwise every
     table is a lazy plan.
     """
-    return Warehouse(Sources(spark, base), min_orders, store=_shared_or_none(spark, base, "core"))
+    store = _shared_or_none(spark, base, "core") if stored else None
+    return Warehouse(Sources(spark, base), min_orders, store=store)
 
 
 def _shared_or_none(spark: SparkSession, base: str, kind: str) -> str | None:
@@ -30,17 +32,31 @@ def _shared_or_none(spark: SparkSession, base: str, kind: str) -> str | None:
         return None
 
 
-def _table(name: str):
+def _table(name: str, stored: bool = False):
     def job(spark: SparkSession, base: str) -> DataFrame:
-        return getattr(warehouse(spark, base), name)
+        return warehouse(spark, base, stored=stored).plan(name)
     job.__name__ = name
     job.__doc__ = f"The ``{name}`` table of the warehouse built from the raw tables under ``base``."
     return job
 
 
-stg_order_reviews = _table("reviews")
-stg_products = _table("products")
-stg_category_translation = _table("translation")
+
+
+def stg_order_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Staged review rows."""
+    return warehouse(spark, base).reviews
+
+
+def stg_products(spark: SparkSession, base: str) -> DataFrame:
+    """Staged product rows."""
+    return warehouse(spark, base).products
+
+
+def stg_category_translation(spark: SparkSession, base: str) -> DataFrame:
+    """Staged category map."""
+    return warehouse(spark, base).translation
+
+
 dim_dates = _table("dim_dates")
 dim_customers = _table("dim_customers")
 dim_products = _table("dim_products")
@@ -49,13 +65,13 @@ fct_order_items = _table("fct_order_items")
 fct_orders = _table("fct_orders")
 fct_order_payments = _table("fct_order_payments")
 fct_reviews = _table("fct_reviews")
-mart_executive_summary = _table("mart_executive_summary")
-mart_top_performers = _table("mart_top_performers")
+mart_executive_summary = _table("mart_executive_summary", stored=True)
+mart_top_performers = _table("mart_top_performers", stored=True)
 mart_product_performance = _table("mart_product_performance")
 mart_catalog_quality = _table("mart_catalog_quality")
-mart_seller_performance = _table("mart_seller_performance")
+mart_seller_performance = _table("mart_seller_performance", stored=True)
 mart_customer_analysis = _table("mart_customer_analysis")
-mart_payment_preferences = _table("mart_payment_preferences")
+mart_payment_preferences = _table("mart_payment_preferences", stored=True)
 anchor_month = _table("reporting_month")
 
 
@@ -73,7 +89,7 @@ def current_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Headline KPIs of the reporting month with month-on-month change."""
     from marketlens.plans.dashboard import current_kpis as kpis
     from marketlens.plans.marts import reporting_month_value
-    wh = warehouse(spark, base)
+    wh = warehouse(spark, base, stored=True)
     return kpis(wh.mart_executive_summary, reporting_month_value(wh.fct_orders))
 
 
@@ -81,7 +97,7 @@ def category_movers(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """Largest, growing and shrinking categories of the reporting month."""
     from marketlens.plans.dashboard import category_movers as movers
     from marketlens.plans.marts import reporting_month_value
-    wh = warehouse(spark, base)
+    wh = warehouse(spark, base, stored=True)
     return movers(wh.mart_product_performance, reporting_month_value(wh.fct_orders), n)
 
 
@@ -94,7 +110,7 @@ def catalog_scorecard(spark: SparkSession, base: str) -> DataFrame:
 def seller_stage_benchmark(spark: SparkSession, base: str) -> DataFrame:
     """Seller stage hours against the state's sellers."""
     from marketlens.plans.dashboard import seller_stage_benchmark as bench
-    wh = warehouse(spark, base)
+    wh = warehouse(spark, base, stored=True)
     return bench(wh.fct_order_items, wh.fct_orders, wh.dim_sellers)
 
 
@@ -107,7 +123,7 @@ def customer_distribution(spark: SparkSession, base: str) -> DataFrame:
 def payment_mix(spark: SparkSession, base: str) -> DataFrame:
     """Payment-type mix within each customer status."""
     from marketlens.plans.dashboard import payment_mix as mix
-    wh = warehouse(spark, base)
+    wh = warehouse(spark, base, stored=True)
     return mix(wh.fct_order_payments, wh.fct_orders, wh.mart_customer_analysis)
 
 
@@ -170,13 +186,13 @@ def reconcile_payment_value(spark: SparkSession, base: str) -> DataFrame:
 def core_grain_checks(spark: SparkSession, base: str) -> DataFrame:
     """The 14 grain checks of the core tables."""
     from marketlens.plans.quality import core_grain_checks as grain
-    return grain(warehouse(spark, base))
+    return grain(Warehouse(Sources(spark, base)))
 
 
 def core_rule_checks(spark: SparkSession, base: str) -> DataFrame:
     """The ten value rules of the core tables."""
     from marketlens.plans.quality import core_rule_checks as rules
-    return rules(warehouse(spark, base))
+    return rules(Warehouse(Sources(spark, base)))
 
 
 def quality_report(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ starts from files rather than from the whole lineage of the raw tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,29 +19,74 @@ from marketlens.plans import core, marts, staging
 from marketlens.sources.tables import Sources
 
 
+PLANS: dict[str, Callable[["Warehouse"], DataFrame]] = {
+    "dim_dates": lambda w: core.dim_dates(w.orders),
+    "dim_customers": lambda w: core.dim_customers(w.customers, w.orders),
+    "dim_products": lambda w: core.dim_products(w.products, w.translation),
+    "dim_sellers": lambda w: core.dim_sellers(w.sellers),
+    "fct_order_items": lambda w: core.fct_order_items(w.items, w.orders, w.customers, w.products, w.sellers),
+    "fct_orders": lambda w: core.fct_orders(w.items, w.orders, w.customers),
+    "fct_order_payments": lambda w: core.fct_order_payments(w.payments, w.items),
+    "fct_reviews": lambda w: core.fct_reviews(w.reviews, w.items),
+    "mart_executive_summary": lambda w: marts.mart_executive_summary(w.fct_orders, w.fct_order_items, w.fct_reviews),
+    "mart_top_performers": lambda w: marts.mart_top_performers(w.fct_order_items, w.fct_orders, w.dim_products,
+                                                               w.dim_customers, min_orders=w.min_orders),
+    "mart_product_performance": lambda w: marts.mart_product_performance(w.fct_order_items, w.fct_orders,
+                                                                         w.dim_products),
+    "mart_catalog_quality": lambda w: marts.mart_catalog_quality(w.dim_products),
+    "mart_seller_performance": lambda w: marts.mart_seller_performance(w.fct_order_items, w.fct_orders, w.fct_reviews,
+                                                                       w.dim_sellers, w.mart_catalog_quality),
+    "mart_customer_analysis": lambda w: marts.mart_customer_analysis(w.dim_customers, w.fct_orders,
+                                                                     min_orders=w.min_orders),
+    "mart_payment_preferences": lambda w: marts.mart_payment_preferences(w.fct_order_payments, w.fct_orders,
+                                                                         w.mart_customer_analysis),
+    "reporting_month": lambda w: marts.reporting_month(w.fct_orders, w.min_orders),
+}
+
+# The facts that most marts read in several branches of one plan: worth
+# storing once rather than re-deriving per branch.
+SHARED_FACTS = frozenset({"fct_order_items", "fct_orders"})
+
+
 class Warehouse:
     """Staging, core and mart tables over one set of raw tables.
 
-    Without ``store`` every table is a lazy plan over the raw tables. With
-    ``store`` (a folder in shared storage) each core table, and each mart
-    that other marts read, is written there once when first needed and read
-    back; everything downstream then starts from those files instead of
-    re-deriving the facts from raw tables in every branch of its plan.
+    Tables are plans over the raw tables. With ``store`` (a folder in shared
+    storage), the tables named in ``keep`` are written there the first time
+    another table needs them and read back, so every plan that reads them
+    starts from files instead of re-deriving them in each of its branches.
+    ``plan(name)`` gives a table's plan over its (possibly stored) inputs
+    without storing the table itself.
     """
 
-    def __init__(self, raw: Sources, min_orders: int = 100, store: str | None = None):
+    def __init__(self, raw: Sources, min_orders: int = 100, store: str | None = None,
+                 keep: frozenset[str] = SHARED_FACTS):
         self.raw = raw
         self.min_orders = min_orders
         self.store = store.rstrip("/") if store else None
-
-    def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        if not self.store:
-            return df
-        path = f"{self.store}/{name}"
-        store_table(df, path)
-        return self.raw.spark.read.parquet(path)
-
-    # staging
+        self.keep = keep if store else frozenset()
+        self._tables: dict[str, DataFrame] = {}
+
+    def plan(self, name: str) -> DataFrame:
+        return PLANS[name](self)
+
+    def table(self, name: str) -> DataFrame:
+        """Table ``name``, stored and read back when it is one of the kept tables."""
+        if name not in self._tables:
+            df = self.plan(name)
+            if name in self.keep:
+                path = f"{self.store}/{name}"
+                store_table(df, path)
+                df = self.raw.spark.read.parquet(path)
+            self._tables[name] = df
+        return self._tables[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in PLANS:
+            return self.table(name)
+        raise AttributeError(name)
+
+    # staging: lazy projections, never stored
     @cached_property
     def orders(self) -> DataFrame:
         return staging.stg_orders(self.raw.orders)
@@ -77,76 +123,6 @@ class Warehouse:
     def translation(self) -> DataFrame:
         return staging.stg_category_translation(self.raw.translation)
 
-    # core
-    @cached_property
-    def dim_dates(self) -> DataFrame:
-        return self._keep("dim_dates", core.dim_dates(self.orders))
-
-    @cached_property
-    def dim_customers(self) -> DataFrame:
-        return self._keep("dim_customers", core.dim_customers(self.customers, self.orders))
-
-    @cached_property
-    def dim_products(self) -> DataFrame:
-        return self._keep("dim_products", core.dim_products(self.products, self.translation))
-
-    @cached_property
-    def dim_sellers(self) -> DataFrame:
-        return self._keep("dim_sellers", core.dim_sellers(self.sellers))
-
-    @cached_property
-    def fct_order_items(self) -> DataFrame:
-        return self._keep("fct_order_items", core.fct_order_items(self.items, self.orders, self.customers, self.products, self.sellers))
-
-    @cached_property
-    def fct_orders(self) -> DataFrame:
-        return self._keep("fct_orders", core.fct_orders(self.items, self.orders, self.customers))
-
-    @cached_property
-    def fct_order_payments(self) -> DataFrame:
-        return self._keep("fct_order_payments", core.fct_order_payments(self.payments, self.items))
-
-    @cached_property
-    def fct_reviews(self) -> DataFrame:
-        return self._keep("fct_reviews", core.fct_reviews(self.reviews, self.items))
-
-    # marts
-    @cached_property
-    def mart_executive_summary(self) -> DataFrame:
-        return marts.mart_executive_summary(self.fct_orders, self.fct_order_items, self.fct_reviews)
-
-    @cached_property
-    def mart_top_performers(self) -> DataFrame:
-        return marts.mart_top_performers(self.fct_order_items, self.fct_orders, self.dim_products,
-                                         self.dim_customers, min_orders=self.min_orders)
-
-    @cached_property
-    def mart_product_performance(self) -> DataFrame:
-        return marts.mart_product_performance(self.fct_order_items, self.fct_orders, self.dim_products)
-
-    @cached_property
-    def mart_catalog_quality(self) -> DataFrame:
-        return self._keep("mart_catalog_quality", marts.mart_catalog_quality(self.dim_products))
-
-    @cached_property
-    def mart_seller_performance(self) -> DataFrame:
-        return marts.mart_seller_performance(self.fct_order_items, self.fct_orders, self.fct_reviews,
-                                             self.dim_sellers, self.mart_catalog_quality)
-
-    @cached_property
-    def mart_customer_analysis(self) -> DataFrame:
-        return self._keep("mart_customer_analysis",
-                          marts.mart_customer_analysis(self.dim_customers, self.fct_orders, min_orders=self.min_orders))
-
-    @cached_property
-    def mart_payment_preferences(self) -> DataFrame:
-        return marts.mart_payment_preferences(self.fct_order_payments, self.fct_orders,
-                                              self.mart_customer_analysis)
-
-    @cached_property
-    def reporting_month(self) -> DataFrame:
-        return marts.reporting_month(self.fct_orders, self.min_orders)
-
 
 CORE_TABLES = ("dim_dates", "dim_customers", "dim_products", "dim_sellers",
                "fct_order_items", "fct_orders", "fct_order_payments", "fct_reviews")
@@ -155,8 +131,7 @@ MART_TABLES = ("mart_executive_summary", "mart_top_performers", "mart_product_pe
                "mart_payment_preferences")
 # Marts that read other marts come after them.
 BUILD_ORDER = CORE_TABLES + MART_TABLES
-# Tables a Warehouse with a store writes as soon as they are first needed.
-SELF_STORED = frozenset(CORE_TABLES) | {"mart_catalog_quality", "mart_customer_analysis"}
+
 
 
 def store_table(df: DataFrame, path: str) -> None:
@@ -172,11 +147,9 @@ def store_warehouse(spark: SparkSession, raw: Sources, target: str, min_orders:
     Core tables are stored first and read back, and the marts are planned over
     the stored files, which cuts lineage at the core layer.
     """
-    built = Warehouse(raw, min_orders, store=target)
+    built = Warehouse(raw, min_orders, store=target, keep=frozenset(BUILD_ORDER))
     for name in BUILD_ORDER:
-        df = getattr(built, name)
-        if name not in SELF_STORED:
-            built.__dict__[name] = built._keep(name, df)
+        built.table(name)
     return built
 
 
