@@ -276,3 +276,38 @@ def status_of(failures: Column, severity: Column | str) -> Column:
     """'pass' when there are no failures, else the check's severity."""
     sev = F.lit(severity) if isinstance(severity, str) else severity
     return F.when(failures == 0, F.lit("pass")).otherwise(sev)
+
+
+def key_check_failures(df: DataFrame, checks: Sequence[tuple[str, Sequence[str], bool]]) -> DataFrame:
+    """Failures of several key checks of one table in a single grouping-sets pass.
+
+    ``checks`` holds (name, columns, nulls_equal). A single-column key with
+    ``nulls_equal`` False ignores NULL values (a unique check); otherwise
+    NULLs group together (a unique-combination check). Failures are the
+    number of distinct values or tuples seen more than once. One scan and
+    one shuffle serve every check of the table.
+    """
+    sets: list[tuple[str, ...]] = []
+    for _, cols, _ in checks:
+        if tuple(cols) not in sets:
+            sets.append(tuple(cols))
+    all_cols = list(dict.fromkeys(c for cols in sets for c in cols))
+
+    def gid(cols: Sequence[str]) -> int:
+        # grouping_id sets the bit of every column that is not grouped; the first column is the highest bit.
+        return sum(1 << (len(all_cols) - 1 - i) for i, c in enumerate(all_cols) if c not in cols)
+
+    counts = df.groupingSets([list(c) for c in sets], *all_cols).agg(
+        F.count("*").alias("_n"), F.grouping_id().alias("_g"))
+    aggs = []
+    for name, cols, nulls_equal in checks:
+        cond = (F.col("_g") == gid(cols)) & (F.col("_n") > 1)
+        if not nulls_equal:
+            for c in cols:
+                cond = cond & F.col(c).isNotNull()
+        aggs.append(F.count_if(cond).alias(name))
+    one = counts.agg(*aggs)
+    stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("check_name"),
+                                           F.col(f"`{name}`").cast("bigint").alias("failures"))
+                                  for name, _, _ in checks]))
+    return one.select(stacked.alias("s")).select("s.check_name", "s.failures")

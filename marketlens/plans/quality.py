@@ -415,6 +415,7 @@ def declared_checks() -> list[Check]:
 
 
 ROW_KINDS = ("not_null", "accepted_values", "range", "expression")
+KEY_KINDS = ("unique", "unique_combination")
 
 
 def _row_failure(check: Check) -> Column:
@@ -467,7 +468,11 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Seq
                                                    F.col(f"f{i}").cast("bigint").alias("failures"))
                                           for i, ck in enumerate(row_level)]))
             parts.append(agg.select(stacked.alias("s")).select("s.check_name", "s.failures"))
-        parts += [_group_failures(ck, tables) for ck in group if ck.kind not in ROW_KINDS]
+        keys = [ck for ck in group if ck.kind in KEY_KINDS]
+        if keys:
+            parts.append(chk.key_check_failures(
+                tables[table], [(ck.check_name, ck.columns, ck.kind == "unique_combination") for ck in keys]))
+        parts += [_group_failures(ck, tables) for ck in group if ck.kind not in ROW_KINDS + KEY_KINDS]
     meta = spark.createDataFrame(
         [(ck.layer, ck.table, ck.check_name, ck.kind, ",".join(ck.columns), ck.severity) for ck in checks],
         "layer string, table_name string, check_name string, check_type string, column_list string, severity string")
@@ -503,14 +508,16 @@ GRAIN_CHECKS = (
 
 
 def core_grain_checks(wh) -> DataFrame:
-    """The 14 declared grain checks of the core tables: duplicated values or tuples per check."""
+    """The 14 declared grain checks of the core tables: duplicated values or tuples per check.
+
+    All checks of one table run in one grouping-sets pass over it.
+    """
     parts = []
-    for table, cols in GRAIN_CHECKS:
-        df = getattr(wh, table)
-        dup = (chk.unique_violations(df, cols[0]) if len(cols) == 1
-               else chk.unique_combination_violations(df, cols))
-        parts.append(dup.agg(F.count("*").cast("bigint").alias("failures")).select(
-            F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("column_list"), "failures"))
+    for table, group in groupby(GRAIN_CHECKS, key=lambda g: g[0]):
+        specs = [(f"{table}:{','.join(cols)}", cols, len(cols) > 1) for _, cols in group]
+        found = chk.key_check_failures(getattr(wh, table), specs)
+        parts.append(found.select(F.split_part("check_name", F.lit(":"), F.lit(1)).alias("table_name"),
+                                  F.split_part("check_name", F.lit(":"), F.lit(2)).alias("column_list"), "failures"))
     return _union(parts).withColumn("status", chk.status_of(F.col("failures"), "error"))
 
 

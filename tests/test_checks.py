@@ -87,3 +87,15 @@ def test_proportion_recency_and_reconcile(spark):
     assert not out.passed and float(out.difference) == -2.5
     empty = m.where(F.lit(False))
     assert chk.reconcile_totals(empty, F.col("v"), empty, F.col("v")).collect()[0].passed
+
+
+def test_fused_key_checks_equal_separate_ones(spark):
+    d = df(spark, [("a", 1, None), ("a", 1, None), ("b", None, 2), ("b", None, 2), (None, 3, 3), (None, 4, 4)],
+           "k string, n int, m int")
+    specs = [("k", ["k"], False), ("kn", ["k", "n"], True), ("nm", ["n", "m"], True), ("m", ["m"], False)]
+    fused = {r.check_name: r.failures for r in chk.key_check_failures(d, specs).collect()}
+    separate = {"k": chk.unique_violations(d, "k").count(),
+                "kn": chk.unique_combination_violations(d, ["k", "n"]).count(),
+                "nm": chk.unique_combination_violations(d, ["n", "m"]).count(),
+                "m": chk.unique_violations(d, "m").count()}
+    assert fused == separate == {"k": 2, "kn": 2, "nm": 2, "m": 1}
