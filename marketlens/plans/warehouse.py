@@ -10,6 +10,7 @@ starts from files rather than from the whole lineage of the raw tables.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,6 +132,14 @@ MART_TABLES = ("mart_executive_summary", "mart_top_performers", "mart_product_pe
                "mart_payment_preferences")
 # Marts that read other marts come after them.
 BUILD_ORDER = CORE_TABLES + MART_TABLES
+# Tables of one level depend only on tables of earlier levels, so each
+# level's tables can be written at the same time.
+BUILD_LEVELS = (
+    CORE_TABLES,
+    ("mart_executive_summary", "mart_top_performers", "mart_product_performance", "mart_catalog_quality",
+     "mart_customer_analysis"),
+    ("mart_seller_performance", "mart_payment_preferences"),
+)
 
 
 
@@ -139,17 +148,21 @@ def store_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def store_warehouse(spark: SparkSession, raw: Sources, target: str, min_orders: int = 100) -> Warehouse:
+def store_warehouse(spark: SparkSession, raw: Sources, target: str, min_orders: int = 100,
+                    threads: int = 4) -> Warehouse:
     """Store the 15 core and mart tables under ``target``; return a Warehouse reading the stored copies.
 
     Each table replaces its earlier version whole (``overwrite``), so running
     the build twice, or again after a stop part way, leaves the same tables.
-    Core tables are stored first and read back, and the marts are planned over
-    the stored files, which cuts lineage at the core layer.
+    Tables are built level by level: core tables first, then the marts over
+    the stored core files, then the marts that read other marts; within a
+    level up to ``threads`` tables are written at once, as separate Spark
+    jobs sharing the cluster.
     """
     built = Warehouse(raw, min_orders, store=target, keep=frozenset(BUILD_ORDER))
-    for name in BUILD_ORDER:
-        built.table(name)
+    for level in BUILD_LEVELS:
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            list(pool.map(built.table, level))
     return built
 
 
