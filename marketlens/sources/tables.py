@@ -75,3 +75,26 @@ class Sources:
     @cached_property
     def pages(self) -> DataFrame:
         return self.spark.read.parquet(table_path(self.base, "pages"))
+
+
+def load_csv(spark: SparkSession, path: str, schema=None, header: bool = True,
+             columns: list[str] | None = None) -> DataFrame:
+    """Load delimited text files.
+
+    With a declared ``schema`` (a StructType or DDL string) no inference pass
+    is made; without one, types are inferred, which costs an extra scan.
+    ``header`` says whether each file's first line holds column names (it is
+    then skipped); ``columns`` names the columns by position, for files whose
+    header line is missing or not to be trusted.
+    """
+    reader = spark.read.option("header", header)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    df = reader.csv(path)
+    return df.toDF(*columns) if columns else df
+
+
+def publish_views(tables: dict[str, DataFrame]) -> list[str]:
+    """Expose each table to SQL under its name (session-scoped temporary views)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return sorted(tables)

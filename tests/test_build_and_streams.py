@@ -6,13 +6,16 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.plans import core, incremental
+from marketlens.plans import incremental
+from marketlens.plans.pipeline import run_pipeline
+from marketlens.sources.ingest import RowCountGateError
 from marketlens.plans.quality import declared_checks
 from marketlens.plans.warehouse import BUILD_ORDER, build_warehouse, store_warehouse
-from marketlens.sources.tables import Sources
+from marketlens.sources.tables import Sources, load_csv
 from marketlens.streaming.monthly_gmv import monthly_gmv, start_monthly_gmv
 from marketlens.streaming.order_ingest import ingested_orders, start_order_ingest
 from tests.compare import assert_same_rows
@@ -127,3 +130,21 @@ def test_gmv_stream_counts_each_line_once(spark):
     want = lines.groupBy("month_start").agg(F.sum("price").cast("decimal(38,2)").alias("gmv"),
                                             F.count("*").alias("lines"), F.count_distinct("order_id").alias("orders_count"))
     _same(got, want)
+
+
+def test_pipeline_runs_end_to_end_and_stops_at_the_gate(spark):
+    folder, target = _folder("sf0.001"), _dir()
+    report = run_pipeline(spark, folder, target).collect()
+    assert len(report) == 150
+    counts = {r.table_name: r.row_count for r in jobs.table_row_counts(spark, folder).collect()}
+    short = {**counts, "order_items": counts["order_items"] * 2}
+    with pytest.raises(RowCountGateError, match="order_items"):
+        run_pipeline(spark, folder, _dir(), expected_counts=short)
+
+
+def test_csv_loader_with_declared_and_positional_columns(spark):
+    base = _dir()
+    with open(f"{base}/t.csv", "w") as fh:
+        fh.write("a,b\n1,x\n2,y\n")
+    typed = load_csv(spark, f"{base}/t.csv", schema="n int, s string")
+    assert [tuple(r) for r in typed.collect()] == [(1, "x"), (2, "y")]
