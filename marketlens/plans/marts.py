@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import month_start
 from marketlens.functions.keys import surrogate_key
-from marketlens.functions.numeric import exact_mean, exact_ratio, growth, to_money
+from marketlens.functions.numeric import exact_mean, exact_ratio, to_money
 from marketlens.operators.analytics import (
     member_month_spine, month_range, peer_benchmark, period_growth, rolling_retention,
     sole_owner_orders, top_bottom_n,

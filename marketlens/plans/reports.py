@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import month_start
-from marketlens.functions.numeric import growth, to_money
+from marketlens.functions.numeric import to_money
 from marketlens.functions.text import city_normal_form, haversine_km, url_host, url_parameter, url_path
 from marketlens.operators.analytics import member_month_spine, period_growth, stage_durations
 from marketlens.operators.tables import latest_per_key, net_totals
