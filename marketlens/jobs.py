@@ -204,8 +204,11 @@ def quality_report(spark: SparkSession, base: str, target: str | None = None) ->
     """
     from marketlens.plans.quality import quality_report as report
     from marketlens.plans.warehouse import store_warehouse
-    stored = store_warehouse(spark, Sources(spark, base), target or _store_for(spark, base, "warehouse"))
-    return report(spark, stored)
+    target = target or _shared_or_none(spark, base, "warehouse")
+    if target is None:
+        # No shared folder to store in: check the lazy plans instead.
+        return report(spark, Warehouse(Sources(spark, base)))
+    return report(spark, store_warehouse(spark, Sources(spark, base), target))
 
 
 # ---------------------------------------------------------------------------

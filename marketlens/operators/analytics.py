@@ -94,14 +94,17 @@ def rolling_retention(person_months: DataFrame, entity: str, month: str = "month
 
 
 def anchor_month(orders: DataFrame, ts: str = "order_purchase_timestamp", key: str = "order_id",
-                 min_orders: int = 100) -> DataFrame:
+                 min_orders: int = 100, unique_keys: bool = False) -> DataFrame:
     """Latest month with at least ``min_orders`` distinct keys: zero or one row.
 
-    Columns: month_start, orders_count. The monthly counts are one row per
-    month, so the final ordering is over a handful of rows.
+    Columns: month_start, orders_count. With ``unique_keys`` (one row per
+    key) rows are counted directly, sparing the distinct aggregation. The
+    monthly counts are one row per month, so the final ordering is over a
+    handful of rows.
     """
+    counter = F.count(key) if unique_keys else F.count_distinct(key)
     monthly = (orders.select(month_start(ts).alias("month_start"), key)
-               .groupBy("month_start").agg(F.count_distinct(key).alias("orders_count")))
+               .groupBy("month_start").agg(counter.alias("orders_count")))
     return monthly.where(F.col("orders_count") >= min_orders).orderBy(F.desc("month_start")).limit(1)
 
 

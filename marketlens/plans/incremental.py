@@ -114,10 +114,14 @@ def buyer_order_pairs(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def upsert_by_key(stored: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
     """Rows of ``updates`` replace stored rows with the same key; other stored rows stay.
 
-    Updates are first reduced to one row per key. The stored side is
-    anti-joined on the key, so only keys, not whole rows, decide the result.
+    Updates are first reduced to one row per key (the greatest row, so the
+    choice is the same however often a task is recomputed). The stored side
+    is anti-joined on the key, so only keys, not whole rows, decide the result.
     """
-    fresh = updates.dropDuplicates([key])
+    rest = [c for c in updates.columns if c != key]
+    best = F.max_by(F.struct(*rest), F.struct(*rest)).alias("_row")
+    fresh = updates.groupBy(key).agg(best).select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c)
+                                                     for c in updates.columns])
     if stored is None:
         return fresh
     kept = stored.join(fresh.select(key), key, "left_anti").select(*updates.columns)

@@ -27,7 +27,8 @@ UNCATEGORIZED = "Uncategorized"
 
 def reporting_month(fct_orders: DataFrame, min_orders: int = 100) -> DataFrame:
     """The latest purchase month with at least ``min_orders`` orders that have lines (0 or 1 row)."""
-    return _anchor_month(fct_orders, TS, "order_id", min_orders)
+    # The order fact holds one row per order with a non-NULL id.
+    return _anchor_month(fct_orders, TS, "order_id", min_orders, unique_keys=True)
 
 
 def reporting_month_value(fct_orders: DataFrame, min_orders: int = 100) -> Column:
