@@ -164,3 +164,35 @@ def activity_flag(df: DataFrame, entity: str, ts: str, as_of: Column, months: in
     """Per entity: whether its last month is on or after the month of ``as_of`` minus ``months``."""
     last = df.groupBy(entity).agg(F.max(month_start(ts)).alias("_last_month"))
     return last.select(entity, (F.col("_last_month") >= F.add_months(month_start(as_of), -months)).alias(name))
+
+
+def neighbour_in_order(df: DataFrame, by: Sequence[str], order: Sequence[str], bucket: Column,
+                       direction: str = "prev", name: str = "_neighbour") -> DataFrame:
+    """Add, per group ``by``, the ``order`` values of the previous or next row in ``order``.
+
+    The result equals ``lag``/``lead`` of struct(order) over a window
+    partitioned by ``by``, without putting a whole group in one task: rows
+    are windowed per (group, ``bucket``), where ``bucket`` must not decrease
+    as ``order`` increases (for instance a day or a block of ids), and the
+    first (or last) row of each bucket takes its neighbour from the adjacent
+    non-empty bucket, found with a window over one row per bucket. ``order``
+    must make rows unique within a group for the result to be deterministic.
+    NULLs sort first, as in an ascending window.
+    """
+    key = F.struct(*[F.col(c) for c in order])
+    b = df.withColumn("_bucket", bucket).withColumn("_key", key)
+    w_in = Window.partitionBy(*by, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    shift = F.lag("_key").over(w_in) if direction == "prev" else F.lead("_key").over(w_in)
+    b = b.withColumn("_inner", shift)
+    # One row per (group, bucket): its first and last keys, then the adjacent bucket's edge key.
+    edges = b.groupBy(*by, "_bucket").agg(F.min("_key").alias("_first"), F.max("_key").alias("_last"))
+    w_b = Window.partitionBy(*by).orderBy(F.col("_bucket").asc_nulls_first())
+    if direction == "prev":
+        edges = edges.withColumn("_edge", F.lag("_last").over(w_b)).select(*by, "_bucket", "_edge", F.col("_first").alias("_at"))
+    else:
+        edges = edges.withColumn("_edge", F.lead("_first").over(w_b)).select(*by, "_bucket", "_edge", F.col("_last").alias("_at"))
+    cond = [b[c].eqNullSafe(edges[c]) for c in by] + [b["_bucket"].eqNullSafe(edges["_bucket"])]
+    joined = b.join(edges, cond, "left").select(b["*"], edges["_edge"], edges["_at"])
+    at_edge = F.col("_key") == F.col("_at")
+    return joined.withColumn(name, F.when(at_edge, F.col("_edge")).otherwise(F.col("_inner"))) \
+        .drop("_bucket", "_key", "_inner", "_edge", "_at")

@@ -15,6 +15,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.analytics import neighbour_in_order
+
 
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -176,29 +178,33 @@ def equality_violations(a: DataFrame, b: DataFrame, columns: Sequence[str] | Non
 
 def exclusive_range_violations(df: DataFrame, lower: str, upper: str, by: Sequence[str],
                                tiebreak: Sequence[str] = (), gaps: str = "allowed",
-                               zero_length_allowed: bool = False) -> DataFrame:
+                               zero_length_allowed: bool = False, bucket: Column | None = None) -> DataFrame:
     """Ranges that are NULL-bounded, inverted or overlapping the next range of their group.
 
     Ranges are ordered by lower, upper and ``tiebreak``; ``gaps`` is 'allowed',
     'not_allowed' (the next range must start at this upper) or 'required'
     (the next must start after it). Adds ``violation``; a row can violate
-    more than once.
+    more than once. The next range is found per (group, ``bucket``) with the
+    bucket edges stitched separately (by default a bucket is a day of the
+    lower bound), so a group with very many ranges is spread over many tasks.
     """
-    w = Window.partitionBy(*by).orderBy(F.col(lower), F.col(upper), *[F.col(t) for t in tiebreak])
-    nxt = F.lead(lower).over(w)
+    order = [lower, upper, *tiebreak]
+    if bucket is None:
+        bucket = F.floor(F.unix_micros(F.col(lower).cast("timestamp")) / F.lit(86_400_000_000))
+    with_next = neighbour_in_order(df, by, order, bucket, "next", "_n")
+    nxt = F.col("_n")[lower]
     lo, hi = F.col(lower), F.col(upper)
     inverted = (lo > hi) if zero_length_allowed else (lo >= hi)
     checks = [("null_bound", lo.isNull() | hi.isNull()), ("inverted", inverted)]
     if gaps == "allowed":
-        checks.append(("overlap", F.col("_next") < hi))
+        checks.append(("overlap", nxt < hi))
     elif gaps == "not_allowed":
-        checks.append(("overlap", F.col("_next") < hi))
-        checks.append(("gap", F.col("_next") > hi))
+        checks.append(("overlap", nxt < hi))
+        checks.append(("gap", nxt > hi))
     else:
-        checks.append(("overlap", F.col("_next") <= hi))
-    tagged = df.withColumn("_next", nxt)
+        checks.append(("overlap", nxt <= hi))
     found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    return (tagged.withColumn("violation", F.explode(found)).drop("_next"))
+    return with_next.withColumn("violation", F.explode(found)).drop("_n")
 
 
 def not_constant_violations(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
@@ -242,16 +248,24 @@ def recency(df: DataFrame, col: str, as_of: datetime, unit: str, n: int, by: Seq
                       F.coalesce(F.col("latest") >= threshold, F.lit(False)).alias("passed"))
 
 
-def sequential_violations(df: DataFrame, col: str, by: Sequence[str] = (), step: int = 1) -> DataFrame:
+def sequential_violations(df: DataFrame, col: str, by: Sequence[str] = (), step: int = 1,
+                          bucket_width: int = 4096) -> DataFrame:
     """Rows whose value is not the previous value (per group, in value order) plus ``step``.
 
     The first row of a group passes. NULL values are left out. Adds
-    ``previous_value``.
+    ``previous_value``. Repeated values are told apart by a row id so the
+    previous row is well defined; the previous row is found per (group,
+    block of ``bucket_width`` values) with block edges stitched separately,
+    so one group holding many rows is spread over many tasks.
     """
-    w = Window.partitionBy(*by).orderBy(col) if by else Window.orderBy(col)
-    prev = F.lag(col).over(w)
-    return (df.where(F.col(col).isNotNull()).withColumn("previous_value", prev)
-            .where(F.col("previous_value").isNotNull() & (F.col(col) != F.col("previous_value") + step)))
+    rows = df.where(F.col(col).isNotNull()).withColumn("_rid", F.monotonically_increasing_id())
+    if not by:
+        rows = rows.withColumn("_all", F.lit(0))
+    groups = list(by) or ["_all"]
+    bucket = F.floor(F.col(col).cast("double") / F.lit(float(bucket_width)))
+    out = neighbour_in_order(rows, groups, [col, "_rid"], bucket, "prev", "_p")
+    out = out.withColumn("previous_value", F.col("_p")[col]).drop("_p", "_rid", *(["_all"] if not by else []))
+    return out.where(F.col("previous_value").isNotNull() & (F.col(col) != F.col("previous_value") + step))
 
 
 def reconcile_totals(staged: DataFrame, staged_value: Column, fact: DataFrame, fact_value: Column,

@@ -99,3 +99,29 @@ def test_fused_key_checks_equal_separate_ones(spark):
                 "nm": chk.unique_combination_violations(d, ["n", "m"]).count(),
                 "m": chk.unique_violations(d, "m").count()}
     assert fused == separate == {"k": 2, "kn": 2, "nm": 2, "m": 1}
+
+
+def test_bucketed_neighbours_equal_plain_windows(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from marketlens.operators.analytics import neighbour_in_order
+
+    rnd = random.Random(7)
+    # Made-up rows: a few groups, one of them hot, values spread over many small buckets, some NULLs.
+    rows = [(rnd.choice(["hot"] * 8 + ["a", "b", None]), rnd.choice([None] + list(range(40))), k) for k in range(400)]
+    d = df(spark, rows, "g string, v int, id int")
+    bucket = F.floor(F.col("v") / 3)
+    for direction, fn in (("prev", F.lag), ("next", F.lead)):
+        got = neighbour_in_order(d, ["g"], ["v", "id"], bucket, direction, "_got")
+        w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), F.col("id").asc_nulls_first())
+        want = got.withColumn("_want", fn(F.struct("v", "id")).over(w))
+        bad = want.where(~F.col("_got").eqNullSafe(F.col("_want"))).count()
+        assert bad == 0, direction
+    seq = chk.sequential_violations(d, "v", ["g"], bucket_width=2)
+    w = Window.partitionBy("g").orderBy("v", "id")
+    plain = (d.where(F.col("v").isNotNull()).withColumn("previous_value", F.lag("v").over(w))
+             .where(F.col("previous_value").isNotNull() & (F.col("v") != F.col("previous_value") + 1)))
+    assert sorted((str(tuple(r)) for r in seq.select("g", "v", "previous_value").collect())) == \
+        sorted((str(tuple(r)) for r in plain.select("g", "v", "previous_value").collect()))
