@@ -91,15 +91,42 @@ def union_tables(tables: Mapping[str, DataFrame], source_column: str | None = "_
     return out
 
 
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number rows 1..n in ``order`` across the whole table without a single-partition window.
+
+    The table is range-partitioned by ``order``, each partition counts its
+    rows, the counts become offsets through a window over one row per
+    partition, and each row's rank is its partition's offset plus its
+    position inside the partition. ``order`` must make rows unique for the
+    ranks to be deterministic.
+    """
+    # An explicit partition count keeps adaptive execution from merging the
+    # range partitions, so partition ids are the same wherever they are read.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                   .withColumn("_pid", F.spark_partition_id()))
+    sizes = sorted_rows.groupBy("_pid").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    return (sorted_rows.join(offsets, "_pid").withColumn(name, (F.col("_offset") + within).cast("bigint"))
+            .drop("_pid", "_offset"))
+
+
 def column_values(df: DataFrame, col: str, limit: int | None = None, where: Column | None = None,
                   value_name: str = "value") -> DataFrame:
-    """Distinct non-NULL values with their row counts, most frequent first, ranked 1..k (ties by value)."""
+    """Distinct non-NULL values with their row counts, most frequent first, ranked 1..k (ties by value).
+
+    With ``limit`` only the top values are kept (a distributed top-k);
+    without it every distinct value is ranked with ``global_rank``.
+    """
     src = df.where(where) if where is not None else df
     counts = (src.where(F.col(col).isNotNull()).groupBy(F.col(col).alias(value_name))
               .agg(F.count("*").alias("occurrences")))
-    # One row per distinct value: the ranking window holds only the value list.
-    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("occurrences"), F.asc(value_name))))
-    return ranked.where(F.col("rank") <= limit) if limit else ranked
+    order = [F.desc("occurrences"), F.asc(value_name)]
+    if limit:
+        top = counts.orderBy(*order).limit(limit)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return global_rank(counts, order)
 
 
 def blanks_to_null(df: DataFrame) -> DataFrame:

@@ -125,3 +125,19 @@ def test_bucketed_neighbours_equal_plain_windows(spark):
              .where(F.col("previous_value").isNotNull() & (F.col("v") != F.col("previous_value") + 1)))
     assert sorted((str(tuple(r)) for r in seq.select("g", "v", "previous_value").collect())) == \
         sorted((str(tuple(r)) for r in plain.select("g", "v", "previous_value").collect()))
+
+
+def test_global_rank_matches_a_single_window(spark):
+    from pyspark.sql import Window
+
+    from marketlens.operators.tables import column_values, global_rank
+
+    d = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 1000).alias("v"), "id")
+    ranked = global_rank(d, [F.desc("v"), F.asc("id")])
+    want = d.withColumn("want", F.row_number().over(Window.orderBy(F.desc("v"), F.asc("id"))))
+    assert ranked.join(want, ["v", "id"]).where(F.col("rank") != F.col("want")).count() == 0
+    assert ranked.count() == 5000
+    vals = df(spark, [("x",), ("y",), ("y",), ("z",), ("z",), (None,)], "s string")
+    assert [(r.value, r.occurrences, r.rank) for r in column_values(vals, "s").orderBy("rank").collect()] == \
+        [("y", 2, 1), ("z", 2, 2), ("x", 1, 3)]
+    assert [r.value for r in column_values(vals, "s", limit=1).collect()] == ["y"]
