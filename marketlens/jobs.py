@@ -379,3 +379,9 @@ def warehouse_build(spark: SparkSession, base: str, target: str | None = None) -
     """Build and store the 15 core and mart tables; report their row counts."""
     from marketlens.plans.warehouse import build_warehouse
     return build_warehouse(spark, Sources(spark, base), target or _store_for(spark, base, "warehouse"))
+
+
+def monthly_delivery_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Per purchase month: delivered orders, mean stage hours, on-time rate, late and inverted orders."""
+    from marketlens.plans.reports import monthly_delivery_performance as delivery
+    return delivery(warehouse(spark, base).fct_orders)

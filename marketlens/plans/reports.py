@@ -235,3 +235,27 @@ def review_score_by_category(reviews: DataFrame, items: DataFrame, products: Dat
     return pairs.select("category_name", F.col("pairs").cast("bigint").alias("pairs"),
                         _ratio(F.col("_score"), F.col("pairs")).alias("avg_score"),
                         _ratio(F.col("_lows"), F.col("pairs")).alias("low_share"))
+
+
+def monthly_delivery_performance(fct_orders: DataFrame) -> DataFrame:
+    """Per purchase month: orders with lines, how many were delivered, mean stage hours and lateness.
+
+    Means are over orders where the stage has both times (unrounded);
+    on_time_rate is orders with delay <= 0 over orders with a delay;
+    inverted_orders counts orders whose dispatch or transit is negative (a
+    step recorded before the one it follows).
+    """
+    o = fct_orders.where(F.col(TS).isNotNull()).withColumn("month_start", month_start(TS))
+    agg = o.groupBy("month_start").agg(
+        F.count("*").alias("orders"), F.count("delay_delivery_hours").alias("delivered_orders"),
+        F.avg("approval_time_hours").alias("avg_approval_hours"),
+        F.avg("dispatch_time_hours").alias("avg_dispatch_hours"),
+        F.avg("transit_time_hours").alias("avg_transit_hours"),
+        F.avg("delay_delivery_hours").alias("avg_delay_hours"),
+        F.count_if(F.col("delay_delivery_hours") <= 0).alias("_on_time"),
+        F.count_if(F.col("delay_delivery_hours") > 0).alias("late_orders"),
+        F.count_if((F.col("dispatch_time_hours") < 0) | (F.col("transit_time_hours") < 0)).alias("inverted_orders"))
+    return agg.select("month_start", "orders", "delivered_orders", "avg_approval_hours", "avg_dispatch_hours",
+                      "avg_transit_hours", "avg_delay_hours",
+                      _ratio(F.col("_on_time"), F.col("delivered_orders")).alias("on_time_rate"),
+                      "late_orders", "inverted_orders")
