@@ -178,3 +178,17 @@ def net_totals(parts: Mapping[str, tuple[DataFrame, Column]], by: str) -> DataFr
         piece = df.where(F.col(by).isNotNull()).select(*cols)
         stacked = piece if stacked is None else stacked.unionByName(piece)
     return stacked.groupBy(by).agg(*[F.sum(n).alias(n) for n in names])
+
+
+def tables_like(spark: SparkSession, pattern: str, exclude: Sequence[str] = (),
+                database: str | None = None) -> dict[str, DataFrame]:
+    """Catalog tables and views whose names match a SQL LIKE ``pattern`` (e.g. 'stg_%'), by name.
+
+    Use with ``union_tables`` to stack tables picked by prefix or pattern.
+    """
+    import fnmatch
+
+    glob = pattern.replace("%", "*").replace("_", "?")
+    names = [t.name for t in spark.catalog.listTables(database)
+             if fnmatch.fnmatchcase(t.name, glob) and t.name not in set(exclude)]
+    return {name: spark.table(name if database is None else f"{database}.{name}") for name in sorted(names)}

@@ -141,3 +141,15 @@ def test_global_rank_matches_a_single_window(spark):
     assert [(r.value, r.occurrences, r.rank) for r in column_values(vals, "s").orderBy("rank").collect()] == \
         [("y", 2, 1), ("z", 2, 2), ("x", 1, 3)]
     assert [r.value for r in column_values(vals, "s", limit=1).collect()] == ["y"]
+
+
+def test_union_of_tables_picked_by_pattern(spark):
+    from marketlens.operators.tables import tables_like, union_tables
+
+    df(spark, [(1, "a")], "id int, name string").createOrReplaceTempView("part_one")
+    df(spark, [(2, 3.5)], "id int, score double").createOrReplaceTempView("part_two")
+    df(spark, [(9,)], "id int").createOrReplaceTempView("other")
+    picked = tables_like(spark, "part%")
+    assert list(picked) == ["part_one", "part_two"]
+    stacked = union_tables(picked, source_column="src").orderBy("id").collect()
+    assert [(r.src, r.id, r.name, r.score) for r in stacked] == [("part_one", 1, "a", None), ("part_two", 2, None, 3.5)]
