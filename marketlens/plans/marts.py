@@ -15,8 +15,7 @@ from marketlens.functions.dates import month_start
 from marketlens.functions.keys import surrogate_key
 from marketlens.functions.numeric import exact_mean, exact_ratio, to_money
 from marketlens.operators.analytics import (
-    member_month_spine, month_range, peer_benchmark, period_growth, rolling_retention,
-    sole_owner_orders, top_bottom_n,
+    member_month_spine, month_range, peer_benchmark, period_growth, rolling_retention, top_bottom_n,
 )
 from marketlens.operators.analytics import anchor_month as _anchor_month
 from marketlens.plans.core import STAGE_COLUMNS
@@ -237,9 +236,10 @@ def mart_seller_performance(fct_order_items: DataFrame, fct_orders: DataFrame, f
         F.max(month_start(TS)).alias("_last_month"))
     active = F.col("_last_month") >= F.add_months(last_purchase_month(fct_orders), -months)
 
+    # Orders whose lines all have one seller (lines here all have a known seller), with their line count.
     per_order = (lines.groupBy("order_id").agg(F.min("seller_key").alias("seller_key"),
-                                              F.count("*").alias("_lines"))
-                 .join(sole_owner_orders(lines, "order_id", "seller_key"), "order_id", "left_semi"))
+                                              F.max("seller_key").alias("_hi"), F.count("*").alias("_lines"))
+                 .where(F.col("seller_key") == F.col("_hi")).drop("_hi"))
     review_sums = fct_reviews.groupBy("order_id").agg(F.sum("review_score").alias("_score_sum"),
                                                       F.count("review_score").alias("_scored"))
     scores = (per_order.join(review_sums, "order_id")
