@@ -1,18 +1,44 @@
 """Runnable jobs: each reads the raw tables under a folder and returns one result DataFrame.
 
 Every job has the signature ``job(spark, base)``, where ``base`` is the folder
-holding ``<table>.parquet`` for each raw table. Jobs build plans only; the
-caller decides how to act on the result (write, count, collect).
+holding ``<table>.parquet`` for each raw table. Jobs build plans; the caller
+decides how to act on the result (write, count, collect). The jobs that store
+tables (``raw_ingest``, ``warehouse_build``, ``quality_report`` and the marts
+that read the shared facts in several branches) write under the session's
+shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
 
-from marketlens.plans.warehouse import Warehouse
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlens.functions.dates import month_start
+from marketlens.operators import approx
+from marketlens.operators import tables as tb
+from marketlens.plans import dashboard, marts, quality, reports
+from marketlens.plans.warehouse import Warehouse, build_warehouse, store_warehouse
+from marketlens.session import shared_dir
+from marketlens.sources import ingest
+from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.tables import Sources
 
 
+def _store_for(spark: SparkSession, base: str, kind: str) -> str:
+    """A folder in the shared checkpoint area for tables built from ``base``."""
+    tag = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12]
+    return shared_dir(spark, "marketlens", kind, tag)
+
+
+def _shared_or_none(spark: SparkSession, base: str, kind: str) -> str | None:
+    try:
+        return _store_for(spark, base, kind)
+    except RuntimeError:
+        return None
+
+
 def warehouse(spark: SparkSession, base: str, min_orders: int = 100, stored: bool = False) -> Warehouse:
     """The warehouse over the raw tables under ``base``.
 
@@ -25,13 +51,6 @@ def warehouse(spark: SparkSession, base: str, min_orders: int = 100, stored: boo
     return Warehouse(Sources(spark, base), min_orders, store=store)
 
 
-def _shared_or_none(spark: SparkSession, base: str, kind: str) -> str | None:
-    try:
-        return _store_for(spark, base, kind)
-    except RuntimeError:
-        return None
-
-
 def _table(name: str, stored: bool = False):
     def job(spark: SparkSession, base: str) -> DataFrame:
         return warehouse(spark, base, stored=stored).plan(name)
@@ -40,7 +59,9 @@ def _table(name: str, stored: bool = False):
     return job
 
 
-
+# ---------------------------------------------------------------------------
+# Staging, core tables and marts
+# ---------------------------------------------------------------------------
 
 def stg_order_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Staged review rows."""
@@ -77,8 +98,7 @@ anchor_month = _table("reporting_month")
 
 def monthly_retention(spark: SparkSession, base: str) -> DataFrame:
     """Per month: persons buying, those returning within three months, and the share."""
-    from marketlens.plans.marts import monthly_retention as retention
-    return retention(warehouse(spark, base).fct_orders)
+    return marts.monthly_retention(warehouse(spark, base).fct_orders)
 
 
 # ---------------------------------------------------------------------------
@@ -87,44 +107,36 @@ def monthly_retention(spark: SparkSession, base: str) -> DataFrame:
 
 def current_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Headline KPIs of the reporting month with month-on-month change."""
-    from marketlens.plans.dashboard import current_kpis as kpis
-    from marketlens.plans.marts import reporting_month_value
     wh = warehouse(spark, base, stored=True)
-    return kpis(wh.mart_executive_summary, reporting_month_value(wh.fct_orders))
+    return dashboard.current_kpis(wh.mart_executive_summary, marts.reporting_month_value(wh.fct_orders))
 
 
 def category_movers(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """Largest, growing and shrinking categories of the reporting month."""
-    from marketlens.plans.dashboard import category_movers as movers
-    from marketlens.plans.marts import reporting_month_value
     wh = warehouse(spark, base, stored=True)
-    return movers(wh.mart_product_performance, reporting_month_value(wh.fct_orders), n)
+    return dashboard.category_movers(wh.mart_product_performance, marts.reporting_month_value(wh.fct_orders), n)
 
 
 def catalog_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Listing error and warning shares and quality score per category and overall."""
-    from marketlens.plans.dashboard import catalog_scorecard as scorecard
-    return scorecard(warehouse(spark, base).mart_catalog_quality)
+    return dashboard.catalog_scorecard(warehouse(spark, base).mart_catalog_quality)
 
 
 def seller_stage_benchmark(spark: SparkSession, base: str) -> DataFrame:
     """Seller stage hours against the state's sellers."""
-    from marketlens.plans.dashboard import seller_stage_benchmark as bench
     wh = warehouse(spark, base, stored=True)
-    return bench(wh.fct_order_items, wh.fct_orders, wh.dim_sellers)
+    return dashboard.seller_stage_benchmark(wh.fct_order_items, wh.fct_orders, wh.dim_sellers)
 
 
 def customer_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Customer counts and shares by state and by status."""
-    from marketlens.plans.dashboard import customer_distribution as dist
-    return dist(warehouse(spark, base).mart_customer_analysis)
+    return dashboard.customer_distribution(warehouse(spark, base).mart_customer_analysis)
 
 
 def payment_mix(spark: SparkSession, base: str) -> DataFrame:
     """Payment-type mix within each customer status."""
-    from marketlens.plans.dashboard import payment_mix as mix
     wh = warehouse(spark, base, stored=True)
-    return mix(wh.fct_order_payments, wh.fct_orders, wh.mart_customer_analysis)
+    return dashboard.payment_mix(wh.fct_order_payments, wh.fct_orders, wh.mart_customer_analysis)
 
 
 # ---------------------------------------------------------------------------
@@ -133,7 +145,6 @@ def payment_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def _raw_check(name: str):
     def job(spark: SparkSession, base: str) -> DataFrame:
-        from marketlens.plans import quality
         return getattr(quality, name)(Sources(spark, base))
     job.__name__ = name
     job.__doc__ = f"The ``{name}`` check report over the raw tables under ``base``."
@@ -164,35 +175,30 @@ check_sequential_values = _raw_check("check_sequential_values")
 
 def reconcile_item_price(spark: SparkSession, base: str) -> DataFrame:
     """Line price totals before and after the line fact."""
-    from marketlens.plans.quality import reconcile_item_price as rec
     wh = warehouse(spark, base)
-    return rec(wh.items, wh.fct_order_items)
+    return quality.reconcile_item_price(wh.items, wh.fct_order_items)
 
 
 def reconcile_order_total(spark: SparkSession, base: str) -> DataFrame:
     """Line price plus freight against the order fact's total value."""
-    from marketlens.plans.quality import reconcile_order_total as rec
     wh = warehouse(spark, base)
-    return rec(wh.items, wh.fct_orders)
+    return quality.reconcile_order_total(wh.items, wh.fct_orders)
 
 
 def reconcile_payment_value(spark: SparkSession, base: str) -> DataFrame:
     """Payment totals before and after the payment fact."""
-    from marketlens.plans.quality import reconcile_payment_value as rec
     wh = warehouse(spark, base)
-    return rec(wh.payments, wh.fct_order_payments)
+    return quality.reconcile_payment_value(wh.payments, wh.fct_order_payments)
 
 
 def core_grain_checks(spark: SparkSession, base: str) -> DataFrame:
-    """The 14 grain checks of the core tables."""
-    from marketlens.plans.quality import core_grain_checks as grain
-    return grain(Warehouse(Sources(spark, base)))
+    """The 14 grain checks of the core tables (each table feeds one fused pass, so nothing is stored)."""
+    return quality.core_grain_checks(warehouse(spark, base))
 
 
 def core_rule_checks(spark: SparkSession, base: str) -> DataFrame:
-    """The ten value rules of the core tables."""
-    from marketlens.plans.quality import core_rule_checks as rules
-    return rules(Warehouse(Sources(spark, base)))
+    """The ten value rules of the core tables (one fused pass per table)."""
+    return quality.core_rule_checks(warehouse(spark, base))
 
 
 def quality_report(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -200,24 +206,21 @@ def quality_report(spark: SparkSession, base: str, target: str | None = None) ->
 
     The core and mart tables are stored first (under ``target``, by default
     in the shared checkpoint folder) so that the checks read them once each,
-    as they would in a scheduled build, instead of re-deriving them per check.
+    as they would after a scheduled build, instead of re-deriving them per
+    check. Without a shared folder the checks run over the lazy plans.
     """
-    from marketlens.plans.quality import quality_report as report
-    from marketlens.plans.warehouse import store_warehouse
     target = target or _shared_or_none(spark, base, "warehouse")
     if target is None:
-        # No shared folder to store in: check the lazy plans instead.
-        return report(spark, Warehouse(Sources(spark, base)))
-    return report(spark, store_warehouse(spark, Sources(spark, base), target))
+        return quality.quality_report(spark, warehouse(spark, base))
+    return quality.quality_report(spark, store_warehouse(spark, Sources(spark, base), target))
 
 
 # ---------------------------------------------------------------------------
-# Reports and table utilities
+# Reports
 # ---------------------------------------------------------------------------
 
 def _report(name: str, *tables: str):
     def job(spark: SparkSession, base: str) -> DataFrame:
-        from marketlens.plans import reports
         wh = warehouse(spark, base)
         return getattr(reports, name)(*[getattr(wh, t) for t in tables])
     job.__name__ = name
@@ -234,68 +237,61 @@ shipping_distance = _report("shipping_distance", "items", "orders", "customers",
 order_net_totals = _report("order_net_totals", "items", "payments")
 zip_city_resolution = _report("zip_city_resolution", "geolocation")
 shared_review_ids = _report("shared_review_ids", "reviews", "orders", "customers")
+monthly_delivery_performance = _report("monthly_delivery_performance", "fct_orders")
 
 
 def url_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Pages per host, path and traffic source."""
-    from marketlens.plans.reports import url_breakdown as breakdown
-    return breakdown(Sources(spark, base).pages)
+    return reports.url_breakdown(Sources(spark, base).pages)
 
 
 def latest_review_per_order(spark: SparkSession, base: str) -> DataFrame:
     """One raw review row per order, the one answered last."""
-    from marketlens.plans.reports import latest_review_per_order as latest
-    return latest(Sources(spark, base).reviews)
+    return reports.latest_review_per_order(Sources(spark, base).reviews)
 
 
 def review_score_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Mean review score and low-score share per English category."""
-    from marketlens.plans.reports import review_score_by_category as by_cat
     wh = warehouse(spark, base)
-    return by_cat(wh.raw.reviews, wh.items, wh.products, wh.translation)
+    return reports.review_score_by_category(wh.raw.reviews, wh.items, wh.products, wh.translation)
 
 
+# ---------------------------------------------------------------------------
+# Table utilities applied to marketplace tables
+# ---------------------------------------------------------------------------
+
 def project_columns(spark: SparkSession, base: str) -> DataFrame:
     """Order columns without the approval time, prefixed 'o_', with order_id renamed to id."""
-    from marketlens.operators.tables import project_columns as project
-    return project(Sources(spark, base).orders, exclude=["ORDER_APPROVED_AT"], prefix="o_", rename={"order_id": "id"})
+    return tb.project_columns(Sources(spark, base).orders, exclude=["ORDER_APPROVED_AT"], prefix="o_",
+                              rename={"order_id": "id"})
 
 
 def price_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Order lines per price bucket of width 50 from 0 to 500, with underflow and overflow buckets."""
-    from marketlens.operators.tables import histogram
-    return histogram(Sources(spark, base).items, "price", 0, 500, 10)
+    return tb.histogram(Sources(spark, base).items, "price", 0, 500, 10)
 
 
 def number_series(spark: SparkSession, base: str) -> DataFrame:
     """The integers 1..n, n being the number of sellers (at least 1)."""
-    from marketlens.operators.tables import generate_series
-    n = max(1, Sources(spark, base).sellers.count())
-    return generate_series(spark, n)
+    return tb.generate_series(spark, max(1, Sources(spark, base).sellers.count()))
 
 
 def status_month_pivot(spark: SparkSession, base: str) -> DataFrame:
     """Orders per purchase month, one column per order status."""
-    from marketlens.functions.dates import month_start
-    from marketlens.operators.tables import pivot_table
-    from marketlens.plans.quality import ORDER_STATUSES
     orders = Sources(spark, base).orders.select(month_start("order_purchase_timestamp").alias("month_start"),
                                                 "order_status")
-    return pivot_table(orders, ["month_start"], "order_status", ORDER_STATUSES, agg="sum")
+    return tb.pivot_table(orders, ["month_start"], "order_status", quality.ORDER_STATUSES, agg="sum")
 
 
 def product_size_unpivot(spark: SparkSession, base: str) -> DataFrame:
     """Each product's weight and three dimensions as rows of (field_name, value)."""
-    from marketlens.operators.tables import unpivot_table
     p = Sources(spark, base).products.select("product_id", "product_weight_g", "product_length_cm",
                                               "product_height_cm", "product_width_cm")
-    return unpivot_table(p, ["product_id"], cast_to="bigint")
+    return tb.unpivot_table(p, ["product_id"], cast_to="bigint")
 
 
 def union_addresses(spark: SparkSession, base: str) -> DataFrame:
     """Buyer and seller addresses stacked into one table tagged by source."""
-    from pyspark.sql import functions as F
-    from marketlens.operators.tables import union_tables
     raw = Sources(spark, base)
     buyers = raw.customers.select(F.col("customer_id").alias("party_id"),
                                   F.col("customer_zip_code_prefix").alias("zip_code_prefix"),
@@ -303,19 +299,17 @@ def union_addresses(spark: SparkSession, base: str) -> DataFrame:
     sellers = raw.sellers.select(F.col("seller_id").alias("party_id"),
                                  F.col("seller_zip_code_prefix").alias("zip_code_prefix"),
                                  F.col("seller_city").alias("city"), F.col("seller_state").alias("state"))
-    return union_tables({"customers": buyers, "sellers": sellers}, source_column="source_table")
+    return tb.union_tables({"customers": buyers, "sellers": sellers}, source_column="source_table")
 
 
 def status_value_counts(spark: SparkSession, base: str) -> DataFrame:
     """Distinct order statuses, most frequent first."""
-    from marketlens.operators.tables import column_values
-    return column_values(Sources(spark, base).orders, "order_status")
+    return tb.column_values(Sources(spark, base).orders, "order_status")
 
 
 def review_blanks_to_null(spark: SparkSession, base: str) -> DataFrame:
     """Review rows with every '' turned into NULL."""
-    from marketlens.operators.tables import blanks_to_null
-    return blanks_to_null(Sources(spark, base).reviews)
+    return tb.blanks_to_null(Sources(spark, base).reviews)
 
 
 # ---------------------------------------------------------------------------
@@ -324,8 +318,6 @@ def review_blanks_to_null(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_monthly_active_customers(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct buying persons per purchase month (HyperLogLog++), with exact order counts."""
-    from pyspark.sql import functions as F
-    from marketlens.functions.dates import month_start
     wh = warehouse(spark, base)
     pairs = (wh.orders.select("customer_id", month_start("order_purchase_timestamp").alias("month_start"))
              .join(wh.customers.select("customer_id", "customer_unique_id"), "customer_id"))
@@ -336,52 +328,31 @@ def approx_monthly_active_customers(spark: SparkSession, base: str) -> DataFrame
 
 def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line price per English category."""
-    from marketlens.operators.approx import approx_quantiles
-    from marketlens.plans.reports import line_categories
     wh = warehouse(spark, base)
-    lines = line_categories(wh.items.select("product_id", "price"), wh.products, wh.translation)
-    return approx_quantiles(lines, ["category_name"], "price", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+    lines = reports.line_categories(wh.items.select("product_id", "price"), wh.products, wh.translation)
+    return approx.approx_quantiles(lines, ["category_name"], "price", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
 
 
 def approx_top_sellers(spark: SparkSession, base: str) -> DataFrame:
     """Sellers holding at least 1% of all order lines."""
-    from marketlens.operators.approx import heavy_hitters
-    return heavy_hitters(Sources(spark, base).items.select("seller_id"), "seller_id", 0.01)
+    return approx.heavy_hitters(Sources(spark, base).items.select("seller_id"), "seller_id", 0.01)
 
 
 # ---------------------------------------------------------------------------
 # Loading and building
 # ---------------------------------------------------------------------------
 
-def _store_for(spark: SparkSession, base: str, kind: str) -> str:
-    """A folder in the shared checkpoint area for tables built from ``base``."""
-    import hashlib
-    from marketlens.session import shared_dir
-    tag = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12]
-    return shared_dir(spark, "marketlens", kind, tag)
-
-
 def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row counts of the nine raw tables in one job."""
-    from marketlens.sources.ingest import table_row_counts as counts
-    from marketlens.sources.schemas import RAW_TABLES
     raw = Sources(spark, base)
-    return counts({name: raw.table(name) for name in RAW_TABLES})
+    return ingest.table_row_counts({name: raw.table(name) for name in RAW_TABLES})
 
 
 def raw_ingest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Land the nine raw tables by full replacement under ``target`` and report read and written counts."""
-    from marketlens.sources.ingest import land_raw_tables
-    return land_raw_tables(spark, base, target or _store_for(spark, base, "raw"))
+    return ingest.land_raw_tables(spark, base, target or _store_for(spark, base, "raw"))
 
 
 def warehouse_build(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Build and store the 15 core and mart tables; report their row counts."""
-    from marketlens.plans.warehouse import build_warehouse
     return build_warehouse(spark, Sources(spark, base), target or _store_for(spark, base, "warehouse"))
-
-
-def monthly_delivery_performance(spark: SparkSession, base: str) -> DataFrame:
-    """Per purchase month: delivered orders, mean stage hours, on-time rate, late and inverted orders."""
-    from marketlens.plans.reports import monthly_delivery_performance as delivery
-    return delivery(warehouse(spark, base).fct_orders)
