@@ -3,9 +3,9 @@
 Every job has the signature ``job(spark, base)``, where ``base`` is the folder
 holding ``<table>.parquet`` for each raw table. Jobs build plans; the caller
 decides how to act on the result (write, count, collect). The jobs that store
-tables (``raw_ingest``, ``warehouse_build``, ``quality_report`` and the marts
-that read the shared facts in several branches) write under the session's
-shared checkpoint folder.
+tables (``raw_ingest``, ``warehouse_build``, ``quality_report`` and, for large
+inputs, the marts that read the shared facts in several branches) write under
+the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from marketlens.plans.warehouse import Warehouse, build_warehouse, store_warehou
 from marketlens.session import shared_dir
 from marketlens.sources import ingest
 from marketlens.sources.schemas import RAW_TABLES
-from marketlens.sources.tables import Sources
+from marketlens.sources.tables import Sources, table_path
 
 
 def _store_for(spark: SparkSession, base: str, kind: str) -> str:
@@ -39,15 +39,36 @@ def _shared_or_none(spark: SparkSession, base: str, kind: str) -> str | None:
         return None
 
 
+# Setting: raw line-table size (bytes on storage) above which jobs that read
+# the line and order facts in several branches store them once.
+STORE_FACTS_ABOVE = "spark.marketlens.storeFactsAboveBytes"
+DEFAULT_STORE_FACTS_ABOVE = 256 * 1024 * 1024
+
+
+def _bytes_on_storage(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` from file-system metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
 def warehouse(spark: SparkSession, base: str, min_orders: int = 100, stored: bool = False) -> Warehouse:
     """The warehouse over the raw tables under ``base``.
 
     With ``stored`` (for jobs whose plan reads the shared facts in several
-    branches) and a shared checkpoint folder named by the session, the line
-    and order facts are stored there once and read back; otherwise every
-    table is a lazy plan.
+    branches), a shared checkpoint folder named by the session, and a raw
+    line table larger than the ``spark.marketlens.storeFactsAboveBytes``
+    setting (256 MiB by default), the line and order facts are stored there
+    once and read back, so each branch starts from files. Below that size
+    re-deriving them per branch is cheaper than a write, and every table
+    stays a lazy plan.
     """
-    store = _shared_or_none(spark, base, "core") if stored else None
+    store = None
+    if stored:
+        limit = int(spark.conf.get(STORE_FACTS_ABOVE, str(DEFAULT_STORE_FACTS_ABOVE)))
+        if _bytes_on_storage(spark, table_path(base, "order_items")) > limit:
+            store = _shared_or_none(spark, base, "core")
     return Warehouse(Sources(spark, base), min_orders, store=store)
 
 

@@ -148,3 +148,23 @@ def test_csv_loader_with_declared_and_positional_columns(spark):
         fh.write("a,b\n1,x\n2,y\n")
     typed = load_csv(spark, f"{base}/t.csv", schema="n int, s string")
     assert [tuple(r) for r in typed.collect()] == [(1, "x"), (2, "y")]
+
+
+@pytest.mark.parametrize("name", ["mart_seller_performance", "mart_top_performers", "current_kpis", "payment_mix"])
+def test_marts_over_stored_facts_equal_reference_sql(spark, name):
+    from pathlib import Path
+
+    from tests.conftest import duck_views
+
+    folder = _folder("odd")
+    spark.conf.set(jobs.STORE_FACTS_ABOVE, "0")
+    try:
+        wh = jobs.warehouse(spark, folder, stored=True)
+        assert wh.store is not None
+        df = getattr(jobs, name)(spark, folder)
+        rows = df.collect()
+    finally:
+        spark.conf.unset(jobs.STORE_FACTS_ABOVE)
+    sql = (Path(jobs.__file__).resolve().parent / "plans" / "sql" / f"{name}.sql").read_text()
+    result = duck_views(folder).execute(sql)
+    assert_same_rows(rows, df.columns, result.fetchall(), [d[0] for d in result.description])
