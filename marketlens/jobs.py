@@ -259,6 +259,8 @@ order_net_totals = _report("order_net_totals", "items", "payments")
 zip_city_resolution = _report("zip_city_resolution", "geolocation")
 shared_review_ids = _report("shared_review_ids", "reviews", "orders", "customers")
 monthly_delivery_performance = _report("monthly_delivery_performance", "fct_orders")
+seller_cohort_retention = _report("seller_cohort_retention", "items", "orders", "sellers")
+freight_share_by_route = _report("freight_share_by_route", "items", "orders", "customers", "sellers")
 
 
 def url_breakdown(spark: SparkSession, base: str) -> DataFrame:

@@ -259,3 +259,48 @@ def monthly_delivery_performance(fct_orders: DataFrame) -> DataFrame:
                       "avg_transit_hours", "avg_delay_hours",
                       _ratio(F.col("_on_time"), F.col("delivered_orders")).alias("on_time_rate"),
                       "late_orders", "inverted_orders")
+
+
+def seller_cohort_retention(items: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Cohort table of sellers: for each first-sale month, how many sellers sell again in each later month.
+
+    Lines count when their seller is known and their order exists. One row
+    per cohort month and every offset up to the last month with a sale;
+    zero-filled; share is unrounded.
+    """
+    sm = (items.select("order_id", "seller_id")
+          .join(sellers.select("seller_id"), "seller_id")
+          .join(orders.select("order_id", month_start(TS).alias("month_start")), "order_id")
+          .select("seller_id", "month_start").distinct())
+    cohort = sm.groupBy("seller_id").agg(F.min("month_start").alias("cohort_month"))
+    activity = (sm.join(cohort, "seller_id")
+                .select("cohort_month", F.months_between("month_start", "cohort_month").cast("bigint").alias("month_offset"))
+                .groupBy("cohort_month", "month_offset").agg(F.count("*").alias("active")))
+    sizes = cohort.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    last = sm.select(F.max("month_start")).scalar()
+    spine = sizes.select("cohort_month", "cohort_size", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.months_between(last, F.col("cohort_month")).cast("bigint"))).alias("month_offset"))
+    grid = spine.join(activity, ["cohort_month", "month_offset"], "left")
+    return grid.select("cohort_month", "month_offset", F.col("cohort_size").cast("bigint").alias("cohort_size"),
+                       F.coalesce("active", F.lit(0)).cast("bigint").alias("active"),
+                       _ratio(F.coalesce("active", F.lit(0)), F.col("cohort_size")).alias("share"))
+
+
+def freight_share_by_route(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Freight against goods value per route from seller state to buyer state.
+
+    Lines with a known seller and an order with a buyer row. gmv and freight
+    are sums (a NULL freight counts as 0); freight_share = freight / gmv,
+    NULL when gmv is 0; avg_freight is the mean freight per line.
+    """
+    buyers = orders.select("order_id", "customer_id").join(customers.select("customer_id", "customer_state"),
+                                                           "customer_id")
+    lines = (items.select("order_id", "seller_id", "price", F.coalesce("freight_value", F.lit(0)).alias("_freight"))
+             .join(sellers.select("seller_id", "seller_state"), "seller_id")
+             .join(buyers, "order_id"))
+    agg = lines.groupBy("seller_state", "customer_state").agg(
+        F.count("*").alias("lines"), F.sum("price").alias("_gmv"), F.sum("_freight").alias("_fr"))
+    return agg.select("seller_state", "customer_state", "lines", to_money(F.col("_gmv")).alias("gmv"),
+                      to_money(F.col("_fr")).alias("freight"),
+                      _ratio(F.col("_fr"), F.when(F.col("_gmv") != 0, F.col("_gmv"))).alias("freight_share"),
+                      _ratio(F.col("_fr"), F.col("lines")).alias("avg_freight"))
