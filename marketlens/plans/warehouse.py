@@ -1,10 +1,11 @@
 """The whole warehouse: staging views, core tables and marts, wired in dependency order.
 
-``Warehouse`` wires the tables lazily: each attribute is a DataFrame plan over
-the raw tables (or over stored core tables, see ``build_warehouse``).
-``build_warehouse`` stores every core table and mart by full replacement, core
-first, and reads each stored table back before the marts use it, so every mart
-starts from files rather than from the whole lineage of the raw tables.
+``PLANS`` says how each table is computed from the others. ``Warehouse``
+resolves those plans lazily over one set of raw tables, optionally storing
+chosen tables in shared storage the first time they are needed.
+``store_warehouse`` and ``build_warehouse`` store all 15 core and mart tables
+by full replacement, level by level, so every mart starts from stored files
+rather than from the whole lineage of the raw tables.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from marketlens.plans import core, marts, staging
 from marketlens.sources.tables import Sources
 
-
 PLANS: dict[str, Callable[["Warehouse"], DataFrame]] = {
     "dim_dates": lambda w: core.dim_dates(w.orders),
     "dim_customers": lambda w: core.dim_customers(w.customers, w.orders),
@@ -142,7 +142,6 @@ BUILD_LEVELS = (
 )
 
 
-
 def store_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` whole; a rerun overwrites and never appends."""
     df.write.mode("overwrite").parquet(path)
