@@ -1,6 +1,6 @@
 """Command line: run the whole pipeline, or one job and write its result.
 
-    python -m marketlens pipeline SOURCE TARGET [--expected counts.json]
+    python -m marketlens run SOURCE TARGET [--expected counts.json]
     python -m marketlens job NAME SOURCE OUTPUT
     python -m marketlens list
 """
@@ -12,7 +12,7 @@ import json
 import sys
 
 from marketlens import jobs
-from marketlens.plans.pipeline import run_pipeline
+from marketlens.plans.end_to_end import run_pipeline
 from marketlens.session import build_session
 
 SKIP = {"warehouse"}
@@ -27,7 +27,7 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marketlens")
     sub = parser.add_subparsers(dest="command", required=True)
-    p = sub.add_parser("pipeline", help="land, gate, build and check; writes the check report")
+    p = sub.add_parser("run", help="land, gate, build and check; writes the check report")
     p.add_argument("source")
     p.add_argument("target")
     p.add_argument("--expected", help="JSON file mapping table name to expected row count")
@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     spark = build_session()
-    if args.command == "pipeline":
+    if args.command == "run":
         expected = json.load(open(args.expected)) if args.expected else None
         report = run_pipeline(spark, args.source, args.target, expected)
         report.write.mode("overwrite").parquet(f"{args.target.rstrip('/')}/quality_report")

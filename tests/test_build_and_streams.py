@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.plans import incremental
-from marketlens.plans.pipeline import run_pipeline
+from marketlens.plans.end_to_end import run_pipeline
 from marketlens.sources.ingest import RowCountGateError
 from marketlens.plans.quality import declared_checks
 from marketlens.plans.warehouse import BUILD_ORDER, build_warehouse, store_warehouse
