@@ -168,3 +168,50 @@ def test_marts_over_stored_facts_equal_reference_sql(spark, name):
     sql = (Path(jobs.__file__).resolve().parent / "plans" / "sql" / f"{name}.sql").read_text()
     result = duck_views(folder).execute(sql)
     assert_same_rows(rows, df.columns, result.fetchall(), [d[0] for d in result.description])
+
+
+def _separate_failures(check, tables):
+    """One declared check run on its own with the plain check functions (no fusing)."""
+    from marketlens.operators import checks as chk
+    from marketlens.plans import quality as q
+
+    df = tables[check.table]
+    col = check.columns[0]
+    if check.kind == "not_null":
+        return chk.not_null_violations(df, col).count()
+    if check.kind == "unique":
+        return chk.unique_violations(df, col).count()
+    if check.kind == "unique_combination":
+        return chk.unique_combination_violations(df, list(check.columns)).count()
+    if check.kind == "accepted_values":
+        return chk.accepted_values_violations(df, col, check.args["values"]).count()
+    if check.kind == "range":
+        a = check.args
+        return chk.accepted_range_violations(df, col, a["min"], a["max"], a["inclusive"]).count()
+    if check.kind == "expression":
+        return chk.expression_violations(df, F.expr(check.args["predicate"])).count()
+    if check.kind == "relationships":
+        bad = chk.relationship_violations(df, col, tables[check.args["parent"]], check.args["field"])
+        return bad.agg(F.coalesce(F.sum("child_rows"), F.lit(0))).collect()[0][0]
+    rec = {"item_price": lambda: q.reconcile_item_price(tables["stg_order_items"], tables["fct_order_items"]),
+           "order_total": lambda: q.reconcile_order_total(tables["stg_order_items"], tables["fct_orders"]),
+           "payment_value": lambda: q.reconcile_payment_value(tables["stg_order_payments"], tables["fct_order_payments"])}
+    return 0 if rec[check.args["fn"]]().collect()[0].passed else 1
+
+
+def test_quality_report_equals_each_check_run_alone(spark):
+    from marketlens.plans.quality import declared_checks, warehouse_tables
+
+    folder = _folder("odd")
+    stored = store_warehouse(spark, Sources(spark, folder), _dir())
+    report = {r.check_name: r.failures for r in jobs.quality.quality_report(spark, stored).collect()}
+    tables = warehouse_tables(stored)
+    expected = {ck.check_name: _separate_failures(ck, tables) for ck in declared_checks()}
+    assert report == expected
+
+
+def test_build_counts_equal_the_lazy_tables(spark):
+    folder = _folder("odd")
+    built = {r.table_name: r.row_count for r in jobs.warehouse_build(spark, folder, target=_dir()).collect()}
+    lazy = jobs.warehouse(spark, folder)
+    assert built == {name: getattr(lazy, name).count() for name in BUILD_ORDER}
