@@ -263,6 +263,11 @@ seller_cohort_retention = _report("seller_cohort_retention", "items", "orders",
 freight_share_by_route = _report("freight_share_by_route", "items", "orders", "customers", "sellers")
 
 
+def review_answer_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Review answer speed per creation month and score."""
+    return reports.review_answer_lag(Sources(spark, base).reviews)
+
+
 def url_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Pages per host, path and traffic source."""
     return reports.url_breakdown(Sources(spark, base).pages)

@@ -304,3 +304,25 @@ def freight_share_by_route(items: DataFrame, orders: DataFrame, customers: DataF
                       to_money(F.col("_fr")).alias("freight"),
                       _ratio(F.col("_fr"), F.when(F.col("_gmv") != 0, F.col("_gmv"))).alias("freight_share"),
                       _ratio(F.col("_fr"), F.col("lines")).alias("avg_freight"))
+
+
+def review_answer_lag(reviews: DataFrame) -> DataFrame:
+    """How fast reviews are answered, per creation month and score.
+
+    Review rows (repeats included) whose creation date and score are
+    readable. answered: rows with an answer time; avg_lag_hours: mean whole
+    hours from creation to answer over answered rows (unrounded);
+    within_day_share: answered within 24 hours / answered; early_answers:
+    answers recorded before the creation date.
+    """
+    r = (reviews.select(F.col("review_creation_date").try_cast("timestamp_ntz").alias("_created"),
+                        F.col("review_answer_timestamp").try_cast("timestamp_ntz").alias("_answered"),
+                        F.trim(F.col("review_score")).try_cast("bigint").alias("review_score"))
+         .where(F.col("_created").isNotNull() & F.col("review_score").isNotNull())
+         .withColumn("_lag", F.timestamp_diff("HOUR", F.col("_created"), F.col("_answered"))))
+    agg = r.groupBy(month_start("_created").alias("month_start"), "review_score").agg(
+        F.count("*").alias("reviews"), F.count("_lag").alias("answered"), F.avg("_lag").alias("avg_lag_hours"),
+        F.count_if((F.col("_lag") >= 0) & (F.col("_lag") < 24)).alias("_day"),
+        F.count_if(F.col("_lag") < 0).alias("early_answers"))
+    return agg.select("month_start", "review_score", "reviews", "answered", "avg_lag_hours",
+                      _ratio(F.col("_day"), F.col("answered")).alias("within_day_share"), "early_answers")
