@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: zone-free timestamps compare in UTC, adaptive
@@ -34,11 +36,16 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
     Stored tables, stream checkpoints and lineage cuts go here, so that every
     executor, and a restarted job, sees the same files. The folder comes from
-    ``spark.checkpoint.dir`` (or a checkpoint folder set on the context).
+    ``spark.checkpoint.dir`` (or a checkpoint folder set on the context). On a
+    cluster it must be set; in local mode, where every task runs on this
+    machine, a fresh temporary folder is set as the checkpoint folder when
+    none is configured.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        base = sc.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
     return "/".join([base.rstrip("/"), *parts])
