@@ -190,7 +190,8 @@ def exclusive_range_violations(df: DataFrame, lower: str, upper: str, by: Sequen
     """
     order = [lower, upper, *tiebreak]
     if bucket is None:
-        bucket = F.floor(F.unix_micros(F.col(lower).cast("timestamp")) / F.lit(86_400_000_000))
+        # The calendar day of the lower bound, read without any time zone.
+        bucket = F.datediff(F.to_date(F.col(lower)), F.lit("1970-01-01").cast("date"))
     with_next = neighbour_in_order(df, by, order, bucket, "next", "_n")
     nxt = F.col("_n")[lower]
     lo, hi = F.col(lower), F.col(upper)
