@@ -1,10 +1,11 @@
 """Declared data checks of the warehouse and the reports that run them.
 
-The suites are data (``Check`` records). A runner fuses every row-level check
-of a table (not NULL, accepted values, ranges, expressions) into one
-aggregate pass over that table; key checks reduce to one row per duplicated
-value; references anti-join distinct keys. The result is one report row per
-check with its failure count and pass, warn or error.
+The suites are data (``Check`` records). The runner fuses every row-level
+check of a table (not NULL, accepted values, ranges, expressions) into one
+aggregate pass over that table and every key check of a table (unique,
+unique combination) into one grouping-sets pass; references anti-join
+distinct keys. The result is one report row per check with its failure
+count and pass, warn or error.
 """
 
 from __future__ import annotations
