@@ -10,6 +10,7 @@ rather than from the whole lineage of the raw tables.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
@@ -47,6 +48,13 @@ PLANS: dict[str, Callable[["Warehouse"], DataFrame]] = {
 # The facts that most marts read in several branches of one plan: worth
 # storing once rather than re-deriving per branch.
 SHARED_FACTS = frozenset({"fct_order_items", "fct_orders"})
+# Facts joined with each other on order_id. Stored bucketed by it (all with
+# the same bucket count), their joins and per-order aggregates read matching
+# buckets side by side instead of shuffling either table.
+BUCKETED_BY = {"fct_order_items": "order_id", "fct_orders": "order_id",
+               "fct_order_payments": "order_id", "fct_reviews": "order_id"}
+# Setting: number of buckets of the stored facts (default: spark.sql.shuffle.partitions).
+FACT_BUCKETS = "spark.marketlens.factBuckets"
 
 
 class Warehouse:
@@ -77,11 +85,19 @@ class Warehouse:
             df = self.plan(name)
             if name in self.keep:
                 path = f"{self.store}/{name}"
-                store_table(df, path)
-                df = self.raw.spark.read.parquet(path)
+                if name in BUCKETED_BY:
+                    df = store_bucketed(df, path, self._catalog_name(name), BUCKETED_BY[name])
+                else:
+                    store_table(df, path)
+                    df = self.raw.spark.read.parquet(path)
             self._tables[name] = df
         return self._tables[name]
 
+    def _catalog_name(self, name: str) -> str:
+        # Catalog names must be unique per storage folder; the folder's hash tells them apart.
+        tag = hashlib.md5(self.store.encode()).hexdigest()[:12]
+        return f"marketlens_{tag}_{name}"
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in PLANS:
             return self.table(name)
@@ -147,6 +163,22 @@ def store_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def store_bucketed(df: DataFrame, path: str, table: str, key: str) -> DataFrame:
+    """Replace the table at ``path`` whole, bucketed by ``key``, registered in the catalog as ``table``.
+
+    Returns the stored table as read through the catalog, which carries the
+    bucketing, so later joins and aggregates on ``key`` need no shuffle.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get(FACT_BUCKETS, spark.conf.get("spark.sql.shuffle.partitions")))
+    # Hash-partitioning by the key into as many partitions as buckets puts each
+    # bucket in one task, so the table has one file per bucket rather than one
+    # per task and bucket.
+    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key)
+     .option("path", path).saveAsTable(table))
+    return spark.table(table)
+
+
 def store_warehouse(spark: SparkSession, raw: Sources, target: str, min_orders: int = 100,
                     threads: int = 4) -> Warehouse:
     """Store the 15 core and mart tables under ``target``; return a Warehouse reading the stored copies.
