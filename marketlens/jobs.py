@@ -261,6 +261,7 @@ shared_review_ids = _report("shared_review_ids", "reviews", "orders", "customers
 monthly_delivery_performance = _report("monthly_delivery_performance", "fct_orders")
 seller_cohort_retention = _report("seller_cohort_retention", "items", "orders", "sellers")
 freight_share_by_route = _report("freight_share_by_route", "items", "orders", "customers", "sellers")
+repeat_purchase_interval = _report("repeat_purchase_interval", "orders", "customers")
 
 
 def review_answer_lag(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import month_start
 from marketlens.functions.numeric import to_money
 from marketlens.functions.text import city_normal_form, haversine_km, url_host, url_parameter, url_path
-from marketlens.operators.analytics import member_month_spine, period_growth, stage_durations
+from marketlens.operators.analytics import member_month_spine, neighbour_in_order, period_growth, stage_durations
 from marketlens.operators.tables import latest_per_key, net_totals
 from marketlens.plans.marts import UNCATEGORIZED
 
@@ -326,3 +326,35 @@ def review_answer_lag(reviews: DataFrame) -> DataFrame:
         F.count_if(F.col("_lag") < 0).alias("early_answers"))
     return agg.select("month_start", "review_score", "reviews", "answered", "avg_lag_hours",
                       _ratio(F.col("_day"), F.col("answered")).alias("within_day_share"), "early_answers")
+
+
+def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Time between a person's consecutive purchases, summarised per first-purchase month.
+
+    Orders are paired with their buyer row; a person's orders are taken in
+    purchase order (ties by order id). Per cohort month: persons, repeat
+    persons (two orders or more), avg_days_to_second (first to second
+    purchase) and avg_gap_days (every gap between consecutive purchases),
+    in fractional days from whole seconds. The previous purchase is found
+    per (person, purchase day) with day edges stitched separately, so one
+    person with very many orders does not land in a single task.
+    """
+    pairs = (orders.select("order_id", "customer_id", TS)
+             .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+             .where(F.col("customer_unique_id").isNotNull() & F.col(TS).isNotNull()))
+    day = F.datediff(F.to_date(F.col(TS)), F.lit("1970-01-01").cast("date"))
+    with_prev = neighbour_in_order(pairs, ["customer_unique_id"], [TS, "order_id"], day, "prev", "_p")
+    gaps = with_prev.withColumn("_gap", F.timestamp_diff("SECOND", F.col("_p")[TS], F.col(TS)) / F.lit(86400.0))
+    # The first order has no gap, so the earliest order with a gap is the second purchase.
+    first_gap_order = F.when(F.col("_gap").isNotNull(), F.struct(F.col(TS), F.col("order_id")))
+    per_person = gaps.groupBy("customer_unique_id").agg(
+        F.min(month_start(TS)).alias("cohort_month"), F.count("*").alias("_orders"),
+        F.min_by("_gap", first_gap_order).alias("_second_gap"),
+        F.sum("_gap").alias("_gap_sum"), F.count("_gap").alias("_gaps"))
+    agg = per_person.groupBy("cohort_month").agg(
+        F.count("*").alias("persons"), F.count_if(F.col("_orders") >= 2).alias("repeat_persons"),
+        F.avg("_second_gap").alias("avg_days_to_second"),
+        F.sum("_gap_sum").alias("_s"), F.sum("_gaps").alias("_n"))
+    return agg.select("cohort_month", F.col("persons").cast("bigint").alias("persons"),
+                      F.col("repeat_persons").cast("bigint").alias("repeat_persons"), "avg_days_to_second",
+                      _ratio(F.col("_s"), F.col("_n")).alias("avg_gap_days"))
