@@ -64,3 +64,25 @@ def test_pivot_unpivot_round_trip(spark):
     assert [(r.m, r.a, r.b) for r in wide] == [("m1", 2, 1), ("m2", 0, 0)]
     long = tb.unpivot_table(tb.pivot_table(d, ["m"], "s", ["a", "b"]), ["m"], cast_to="bigint")
     assert long.where("m = 'm2'").agg(F.sum("value")).collect()[0][0] == 0
+
+
+def test_surrogate_key_matches_python_md5(spark):
+    import hashlib
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from marketlens.functions.keys import NULL_KEY_PART
+
+    part = st.one_of(st.none(), st.text(max_size=12))
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.tuples(part, part), min_size=1, max_size=8))
+    def check(rows):
+        d = spark.createDataFrame(rows, "a string, b string")
+        got = [r.k for r in d.select(surrogate_key("a", "b").alias("k")).collect()]
+        want = [hashlib.md5("-".join(NULL_KEY_PART if v is None else v for v in row).encode()).hexdigest()
+                for row in rows]
+        assert got == want
+
+    check()
