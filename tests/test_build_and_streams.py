@@ -215,3 +215,30 @@ def test_build_counts_equal_the_lazy_tables(spark):
     built = {r.table_name: r.row_count for r in jobs.warehouse_build(spark, folder, target=_dir()).collect()}
     lazy = jobs.warehouse(spark, folder)
     assert built == {name: getattr(lazy, name).count() for name in BUILD_ORDER}
+
+
+def test_messy_csv_keeps_text_and_sets_bad_lines_aside(spark):
+    from marketlens.sources.review_text import REVIEW_COLUMNS, load_messy_csv
+
+    base = _dir()
+    # Made-up review export: a quoted line break, doubled quotes, a blank, 'NA', then one line with an
+    # extra field and one with a missing field.
+    lines = [
+        ",".join(REVIEW_COLUMNS),
+        'r1,o1,5,"",\"line one\nline two\",2024-01-01 00:00:00,2024-01-02 00:00:00',
+        'r2,o2,4,NA,"she said ""great"", really",2024-01-01 00:00:00,2024-01-02 00:00:00',
+        'r3,o3,1,,"",2024-01-01 00:00:00,2024-01-02 00:00:00',
+        'r4,o4,3,t,m,2024-01-01 00:00:00,2024-01-02 00:00:00,extra',
+        'r5,o5,2,t,2024-01-01 00:00:00,2024-01-02 00:00:00',
+    ]
+    with open(f"{base}/reviews.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    good = load_messy_csv(spark, f"{base}/reviews.csv", REVIEW_COLUMNS, f"{base}/good", f"{base}/bad",
+                          f"{base}/parsed")
+    rows = {r.review_id: r for r in good.collect()}
+    assert sorted(rows) == ["r1", "r2", "r3"]
+    assert rows["r1"].review_comment_message == "line one\nline two" and rows["r1"].review_comment_title == ""
+    assert rows["r2"].review_comment_title == "NA" and rows["r2"].review_comment_message == 'she said "great", really'
+    assert rows["r3"].review_comment_title is None and rows["r3"].review_comment_message == ""
+    rejects = [r.raw_text for r in spark.read.parquet(f"{base}/bad").collect()]
+    assert len(rejects) == 2 and any("extra" in t for t in rejects)
