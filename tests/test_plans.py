@@ -41,3 +41,12 @@ def test_line_table_reads_only_needed_columns(spark, name):
 def test_filters_reach_the_scan(spark):
     plan = _plan(spark, "check_not_accepted_values")
     assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(payment_type", plan)
+
+
+def test_library_source_avoids_forbidden_constructs():
+    from pathlib import Path
+
+    root = Path(jobs.__file__).resolve().parent
+    text = "\n".join(p.read_text() for p in root.rglob("*.py"))
+    for banned in ("localCheckpoint", "crossJoin", ".rdd.", "@udf", "F.udf(", "toPandas("):
+        assert banned not in text, banned
