@@ -86,3 +86,9 @@ def test_surrogate_key_matches_python_md5(spark):
         assert got == want
 
     check()
+
+
+def test_sole_owner_orders(spark):
+    lines = spark.createDataFrame([("o1", "s1"), ("o1", "s1"), ("o2", "s1"), ("o2", "s2"), ("o3", None), ("o4", "s3"),
+                                   ("o4", None)], "o string, s string")
+    assert sorted(r.o for r in an.sole_owner_orders(lines, "o", "s").collect()) == ["o1", "o4"]
