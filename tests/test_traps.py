@@ -163,3 +163,22 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     fo = t["fo"].repartition(partitions)
     rows = marts.mart_executive_summary(fo, t["fi"].repartition(partitions), t["fr"]).orderBy("month_start").collect()
     assert [r.orders_count for r in rows] == [30, 20]
+
+
+@pytest.mark.parametrize("name", ["fct_orders", "mart_executive_summary", "check_exclusive_ranges",
+                                  "repeat_purchase_interval"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    import os
+
+    from marketlens import jobs
+    from tests.compare import assert_same_rows
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    utc = getattr(jobs, name)(spark, folder)
+    utc_rows = utc.collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        other = getattr(jobs, name)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(other, utc.columns, utc_rows, utc.columns)
