@@ -41,7 +41,7 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "sf0.001"])
 def dataset(request):
     folder = data_dir(request.param)
     return folder, duck_views(folder)
