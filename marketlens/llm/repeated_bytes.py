@@ -126,9 +126,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     first = copies.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
     copies = copies.join(first, "digest").select("doc_id", (F.col("first_doc") < F.col("doc_id")).alias("is_copy")).distinct().checkpoint()
     bucket = Window.partitionBy("anchor")
-    anchors = (texts.mapInArrow(_anchors, "anchor long, doc_id long")
+    searched = texts.join(copies.where("NOT is_copy"), "doc_id", "left_semi")
+    anchors = (searched.mapInArrow(_anchors, "anchor long, doc_id long")
                .withColumns({"low": F.min("doc_id").over(bucket), "high": F.max("doc_id").over(bucket)}).where("low < high"))
-    lists = anchors.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")).join(copies.where("NOT is_copy"), "doc_id", "left_semi")
+    lists = anchors.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
     runs = texts.join(lists, "doc_id").mapInArrow(_shared_runs, "anchor long, doc_id long, first long, piece binary")
     spans = (runs.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_repeats, "doc_id long, first long, last long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
