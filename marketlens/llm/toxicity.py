@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.texts import Spans, blocks, joined, mix, text_bytes, word_limits
 
-LABELLED_ROWS = 10_000
+LABELLED_ROWS = 16_000
 FEATURE_BITS = 22
 LETTERS = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
@@ -32,7 +32,7 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(found) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(owner)
 
 
-def learn_weights(rows: list[np.ndarray], toxic: np.ndarray, alpha: float = 0.3, beta: float = 1.0, l1: float = 2.0,
+def learn_weights(rows: list[np.ndarray], toxic: np.ndarray, alpha: float = 1.0, beta: float = 1.0, l1: float = 3.0,
                   l2: float = 0.1, passes: int = 4) -> tuple[np.ndarray, float]:
     """FTRL-proximal logistic regression: ``rows`` hold the features present in each text.
 
