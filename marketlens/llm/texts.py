@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
@@ -25,6 +25,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]):
             if end > start:
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # the worker process lives on for later stages
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:
@@ -70,7 +71,7 @@ class Spans:
     """64-bit hashes of any spans of a byte array: equal bytes give equal hashes, wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        bits = max(21, int(len(data)).bit_length())
+        bits = max(19, int(len(data)).bit_length())
         self.inverse = _powers(pow(BASE, -1, 1 << 64), bits)
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(BYTE_CODES[data] * _powers(BASE, bits)[: len(data)], out=self.sums[1:])
