@@ -14,8 +14,10 @@ def month_start(ts: str | Column) -> Column:
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """Whole hours from ``start`` to ``end``, cut toward zero.
 
-    Negative when the end precedes the start, NULL when either is NULL.
+    Negative when the end precedes the start, NULL when either is NULL. Both
+    are taken as clock readings without a zone, so clock changes don't count.
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("HOUR", s, e)
+    passed = e.cast("timestamp_ntz") - s.cast("timestamp_ntz")
+    return F.extract(F.lit("DAY"), passed).cast("bigint") * 24 + F.extract(F.lit("HOUR"), passed)

@@ -3,14 +3,13 @@
 Every job has the signature ``job(spark, base)``, where ``base`` is the folder
 holding ``<table>.parquet`` for each raw table. Jobs build plans; the caller
 decides how to act on the result (write, count, collect). The jobs that store
-tables (``raw_ingest``, ``warehouse_build``, ``quality_report`` and, for large
-inputs, the marts that read the shared facts in several branches) write under
-the session's shared checkpoint folder.
+tables (``raw_ingest``, ``warehouse_build`` and ``quality_report``) write to the
+folder that the caller names, or to a new one in the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,58 +22,27 @@ from marketlens.plans.warehouse import Warehouse, build_warehouse, store_warehou
 from marketlens.session import shared_dir
 from marketlens.sources import ingest
 from marketlens.sources.schemas import RAW_TABLES
-from marketlens.sources.tables import Sources, table_path
+from marketlens.sources.tables import Sources
 
 
-def _store_for(spark: SparkSession, base: str, kind: str) -> str:
-    """A folder in the shared checkpoint area for tables built from ``base``."""
-    tag = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12]
-    return shared_dir(spark, "marketlens", kind, tag)
+def _new_store(spark: SparkSession, kind: str) -> str:
+    """A new folder in the shared checkpoint area, so that no call touches files behind an earlier result."""
+    return shared_dir(spark, "marketlens", kind, uuid4().hex)
 
 
-def _shared_or_none(spark: SparkSession, base: str, kind: str) -> str | None:
-    try:
-        return _store_for(spark, base, kind)
-    except RuntimeError:
-        return None
-
-
-# Setting: raw line-table size (bytes on storage) above which jobs that read
-# the line and order facts in several branches store them once.
-STORE_FACTS_ABOVE = "spark.marketlens.storeFactsAboveBytes"
-DEFAULT_STORE_FACTS_ABOVE = 256 * 1024 * 1024
-
-
-def _bytes_on_storage(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` from file-system metadata (no data is read)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
-
-
-def warehouse(spark: SparkSession, base: str, min_orders: int = 100, stored: bool = False) -> Warehouse:
+def warehouse(spark: SparkSession, base: str, min_orders: int = 100, store: str | None = None) -> Warehouse:
     """The warehouse over the raw tables under ``base``.
 
-    With ``stored`` (for jobs whose plan reads the shared facts in several
-    branches), a shared checkpoint folder named by the session, and a raw
-    line table larger than the ``spark.marketlens.storeFactsAboveBytes``
-    setting (256 MiB by default), the line and order facts are stored there
-    once and read back, so each branch starts from files. Below that size
-    re-deriving them per branch is cheaper than a write, and every table
-    stays a lazy plan.
+    Every table is a lazy plan, at any size. A caller that reads many of them
+    may name a shared folder in ``store``: the line and order facts are then
+    written there once and read back.
     """
-    store = None
-    if stored:
-        limit = int(spark.conf.get(STORE_FACTS_ABOVE, str(DEFAULT_STORE_FACTS_ABOVE)))
-        if _bytes_on_storage(spark, table_path(base, "order_items")) > limit:
-            store = _shared_or_none(spark, base, "core")
     return Warehouse(Sources(spark, base), min_orders, store=store)
 
 
-def _table(name: str, stored: bool = False):
-    def job(spark: SparkSession, base: str) -> DataFrame:
-        return warehouse(spark, base, stored=stored).plan(name)
+def _table(name: str):
+    def job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+        return warehouse(spark, base, store=store).plan(name)
     job.__name__ = name
     job.__doc__ = f"The ``{name}`` table of the warehouse built from the raw tables under ``base``."
     return job
@@ -107,13 +75,13 @@ fct_order_items = _table("fct_order_items")
 fct_orders = _table("fct_orders")
 fct_order_payments = _table("fct_order_payments")
 fct_reviews = _table("fct_reviews")
-mart_executive_summary = _table("mart_executive_summary", stored=True)
-mart_top_performers = _table("mart_top_performers", stored=True)
+mart_executive_summary = _table("mart_executive_summary")
+mart_top_performers = _table("mart_top_performers")
 mart_product_performance = _table("mart_product_performance")
 mart_catalog_quality = _table("mart_catalog_quality")
-mart_seller_performance = _table("mart_seller_performance", stored=True)
+mart_seller_performance = _table("mart_seller_performance")
 mart_customer_analysis = _table("mart_customer_analysis")
-mart_payment_preferences = _table("mart_payment_preferences", stored=True)
+mart_payment_preferences = _table("mart_payment_preferences")
 anchor_month = _table("reporting_month")
 
 
@@ -126,15 +94,15 @@ def monthly_retention(spark: SparkSession, base: str) -> DataFrame:
 # Dashboard measures
 # ---------------------------------------------------------------------------
 
-def current_kpis(spark: SparkSession, base: str) -> DataFrame:
+def current_kpis(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Headline KPIs of the reporting month with month-on-month change."""
-    wh = warehouse(spark, base, stored=True)
+    wh = warehouse(spark, base, store=store)
     return dashboard.current_kpis(wh.mart_executive_summary, marts.reporting_month_value(wh.fct_orders))
 
 
-def category_movers(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+def category_movers(spark: SparkSession, base: str, n: int = 5, store: str | None = None) -> DataFrame:
     """Largest, growing and shrinking categories of the reporting month."""
-    wh = warehouse(spark, base, stored=True)
+    wh = warehouse(spark, base, store=store)
     return dashboard.category_movers(wh.mart_product_performance, marts.reporting_month_value(wh.fct_orders), n)
 
 
@@ -143,9 +111,9 @@ def catalog_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.catalog_scorecard(warehouse(spark, base).mart_catalog_quality)
 
 
-def seller_stage_benchmark(spark: SparkSession, base: str) -> DataFrame:
+def seller_stage_benchmark(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Seller stage hours against the state's sellers."""
-    wh = warehouse(spark, base, stored=True)
+    wh = warehouse(spark, base, store=store)
     return dashboard.seller_stage_benchmark(wh.fct_order_items, wh.fct_orders, wh.dim_sellers)
 
 
@@ -154,9 +122,9 @@ def customer_distribution(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.customer_distribution(warehouse(spark, base).mart_customer_analysis)
 
 
-def payment_mix(spark: SparkSession, base: str) -> DataFrame:
+def payment_mix(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Payment-type mix within each customer status."""
-    wh = warehouse(spark, base, stored=True)
+    wh = warehouse(spark, base, store=store)
     return dashboard.payment_mix(wh.fct_order_payments, wh.fct_orders, wh.mart_customer_analysis)
 
 
@@ -228,12 +196,9 @@ def quality_report(spark: SparkSession, base: str, target: str | None = None) ->
     The core and mart tables are stored first (under ``target``, by default
     in the shared checkpoint folder) so that the checks read them once each,
     as they would after a scheduled build, instead of re-deriving them per
-    check. Without a shared folder the checks run over the lazy plans.
+    check. 
     """
-    target = target or _shared_or_none(spark, base, "warehouse")
-    if target is None:
-        return quality.quality_report(spark, warehouse(spark, base))
-    return quality.quality_report(spark, store_warehouse(spark, Sources(spark, base), target))
+    return quality.quality_report(spark, store_warehouse(spark, Sources(spark, base), target or _new_store(spark, "warehouse")))
 
 
 # ---------------------------------------------------------------------------
@@ -379,9 +344,12 @@ def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_ingest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Land the nine raw tables by full replacement under ``target`` and report read and written counts."""
-    return ingest.land_raw_tables(spark, base, target or _store_for(spark, base, "raw"))
+    report = ingest.land_raw_tables(spark, base, target or _new_store(spark, "raw"))
+    if lost := [row.table_name for row in report.where("NOT passed").collect()]:
+        raise RuntimeError(f"rows written differ from rows read: {', '.join(lost)}")
+    return report
 
 
 def warehouse_build(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Build and store the 15 core and mart tables; report their row counts."""
-    return build_warehouse(spark, Sources(spark, base), target or _store_for(spark, base, "warehouse"))
+    return build_warehouse(spark, Sources(spark, base), target or _new_store(spark, "warehouse"))

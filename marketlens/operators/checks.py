@@ -242,7 +242,7 @@ def recency(df: DataFrame, col: str, as_of: datetime, unit: str, n: int, by: Seq
     ``as_of`` is passed in so results never depend on the clock. ``passed``
     is true when the latest value exists and is at or after the threshold.
     """
-    threshold = F.timestamp_add(unit.upper(), F.lit(-n), F.lit(as_of).cast("timestamp_ntz"))
+    threshold = F.timestamp_add(unit.upper(), F.lit(-n), F.lit(as_of.isoformat(" ")).cast("timestamp_ntz"))
     grouped = df.groupBy(*by) if by else df.groupBy()
     out = grouped.agg(F.max(col).alias("latest"))
     return out.select(*by, "latest", threshold.alias("threshold"),

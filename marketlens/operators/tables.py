@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from marketlens.session import checkpointed
+
 
 def generate_series(spark: SparkSession, n: int, name: str = "generated_number") -> DataFrame:
     """Integers 1..n in column ``name``; ``n`` must be positive. Spread over many partitions."""
@@ -100,11 +102,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     position inside the partition. ``order`` must make rows unique for the
     ranks to be deterministic.
     """
-    # An explicit partition count keeps adaptive execution from merging the
-    # range partitions, so partition ids are the same wherever they are read.
+    # Range boundaries are sampled anew whenever the rows are dealt out, so
+    # each row's partition is fixed in a checkpoint that all branches read.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                   .withColumn("_pid", F.spark_partition_id()))
+    sorted_rows = checkpointed(df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id()))
     sizes = sorted_rows.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
     within = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))

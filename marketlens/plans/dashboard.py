@@ -12,6 +12,11 @@ def _dec(c: Column) -> Column:
     return c.cast("decimal(24,2)")
 
 
+def _cross(gmv: Column, orders: Column) -> Column:
+    # These widths leave the quotient of two products 13 fractional digits.
+    return gmv.cast("decimal(15,2)") * orders.cast("decimal(9,0)")
+
+
 def current_kpis(summary: DataFrame, anchor: Column) -> DataFrame:
     """The reporting month's KPIs with month-on-month change, including the change in order value.
 
@@ -20,7 +25,7 @@ def current_kpis(summary: DataFrame, anchor: Column) -> DataFrame:
     """
     w = Window.orderBy("month_start")
     prev_gmv, prev_orders = F.lag("gmv").over(w), F.lag("orders_count").over(w)
-    ratio = F.try_divide(_dec(F.col("gmv")) * _dec(prev_orders), _dec(F.col("orders_count")) * _dec(prev_gmv))
+    ratio = F.try_divide(_cross(F.col("gmv"), prev_orders), _cross(prev_gmv, F.col("orders_count")))
     out = summary.withColumn("aov_growth_mom", F.round(ratio - 1, 4).cast("double"))
     return out.where(F.col("month_start") == anchor).select(
         "month_start", "gmv", "gmv_growth_mom", "orders_count", "orders_growth_mom", "aov", "aov_growth_mom",

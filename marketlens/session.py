@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zone-free timestamps compare in UTC, adaptive
 # execution re-plans joins, coalesces small shuffles and splits skewed
@@ -43,9 +43,15 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not base and sc.master.startswith("local"):
+    if not base and not sc.master.startswith(("local-cluster", "spark:", "yarn", "k8s:")):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         base = sc.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
     return "/".join([base.rstrip("/"), *parts])
+
+
+def checkpointed(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once and read it from the shared checkpoint folder from then on."""
+    shared_dir(table.sparkSession)
+    return table.checkpoint()

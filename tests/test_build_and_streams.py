@@ -157,14 +157,8 @@ def test_marts_over_stored_facts_equal_reference_sql(spark, name):
     from tests.conftest import duck_views
 
     folder = _folder("odd")
-    spark.conf.set(jobs.STORE_FACTS_ABOVE, "0")
-    try:
-        wh = jobs.warehouse(spark, folder, stored=True)
-        assert wh.store is not None
-        df = getattr(jobs, name)(spark, folder)
-        rows = df.collect()
-    finally:
-        spark.conf.unset(jobs.STORE_FACTS_ABOVE)
+    df = getattr(jobs, name)(spark, folder, store=_dir())
+    rows = df.collect()
     sql = (Path(jobs.__file__).resolve().parent / "plans" / "sql" / f"{name}.sql").read_text()
     result = duck_views(folder).execute(sql)
     assert_same_rows(rows, df.columns, result.fetchall(), [d[0] for d in result.description])
@@ -242,3 +236,10 @@ def test_messy_csv_keeps_text_and_sets_bad_lines_aside(spark):
     assert rows["r3"].review_comment_title is None and rows["r3"].review_comment_message == ""
     rejects = [r.raw_text for r in spark.read.parquet(f"{base}/bad").collect()]
     assert len(rejects) == 2 and any("extra" in t for t in rejects)
+
+
+@pytest.mark.parametrize("name", ["raw_ingest", "warehouse_build", "quality_report"])
+def test_a_later_run_leaves_earlier_results_readable(spark, name):
+    first = getattr(jobs, name)(spark, _folder("sf0.001"))
+    second = getattr(jobs, name)(spark, _folder("sf0.001"))
+    assert sorted(map(str, second.collect())) == sorted(map(str, first.collect()))

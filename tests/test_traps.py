@@ -182,3 +182,37 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(other, utc.columns, utc_rows, utc.columns)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_hours_and_thresholds_ignore_clock_changes(spark, zone):
+    from datetime import datetime
+
+    from marketlens.functions.dates import hours_between
+    from marketlens.operators.checks import recency
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        row = spark.sql("SELECT timestamp_ntz'2024-03-10 01:50:00' a, timestamp_ntz'2024-03-10 02:55:00' b, timestamp_ntz'2024-03-12 01:00:00' c")
+        assert tuple(row.select(hours_between("a", "b"), hours_between("a", "c"), hours_between("c", "a")).first()) == (1, 47, -47)
+        assert recency(row, "a", datetime(2024, 3, 17, 2, 30), "day", 7).first().threshold == datetime(2024, 3, 10, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_ranks_of_a_large_table_with_more_columns(spark):
+    from marketlens.operators.tables import global_rank
+
+    rows = spark.range(400_000).selectExpr("hash(id) AS a", "id AS b", "id % 7 AS other").repartition(8)
+    ranked = global_rank(rows, [F.col("a"), F.col("b")]).agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(ranked) == (400_000, 1, 400_000)
+
+
+def test_growth_of_order_value_is_rounded_once(spark):
+    from marketlens.plans.dashboard import current_kpis
+
+    rest = ", ".join(f"0D AS {name}" for name in ("gmv_growth_mom", "orders_growth_mom", "aov", "avg_review_score", "on_time_rate", "cancelled_rate"))
+    months = spark.sql(f"SELECT date'2024-01-01' month_start, 1000000.00BD gmv, 1000L orders_count, {rest} "
+                       f"UNION ALL SELECT date'2024-02-01', 1123449.96BD, 1000L, {rest}")
+    assert current_kpis(months, F.lit("2024-02-01").cast("date")).first().aov_growth_mom == 0.1234
