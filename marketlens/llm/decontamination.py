@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import checkpointed
+
 WINDOW_WORDS = 13
 GRAM_WORDS = 8
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -89,8 +91,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lengths = sorted(row[0] for row in items.select("length").distinct().collect()) or [WINDOW_WORDS]
     windows = (items.withColumn("start", F.explode(F.expr("sequence(1, size(words) - length + 1)")))
                .groupBy("length", F.expr("slice(words, start, length)").alias("passage"))
-               .agg(F.collect_set("item_id").alias("items"))).checkpoint()
-    known = _fingerprints(windows.withColumn("words", F.col("passage")), lengths, "passage").select("length", "print").distinct().checkpoint()
+               .agg(F.collect_set("item_id").alias("items"))).transform(checkpointed)
+    known = _fingerprints(windows.withColumn("words", F.col("passage")), lengths, "passage").select("length", "print").distinct().transform(checkpointed)
     small = lambda table: F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
     suspects = _fingerprints(texts, lengths, "doc_id").join(small(known), ["length", "print"], "left_semi").select("doc_id").distinct()
     suspected = texts.join(suspects, "doc_id", "left_semi")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.texts import Spans, blocks, joined, text_bytes, window_minimum
+from marketlens.session import checkpointed
 
 WINDOW = 50
 ANCHOR = 20
@@ -124,7 +125,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     copies = texts.select("doc_id", F.md5("text").alias("digest"))
     first = copies.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
-    copies = copies.join(first, "digest").select("doc_id", (F.col("first_doc") < F.col("doc_id")).alias("is_copy")).distinct().checkpoint()
+    copies = copies.join(first, "digest").select("doc_id", (F.col("first_doc") < F.col("doc_id")).alias("is_copy")).distinct().transform(checkpointed)
     bucket = Window.partitionBy("anchor")
     searched = texts.join(copies.where("NOT is_copy"), "doc_id", "left_semi")
     anchors = (searched.mapInArrow(_anchors, "anchor long, doc_id long")

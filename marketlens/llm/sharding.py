@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import checkpointed
+
 HASH_BITS = 63
 KEY_BITS = 31
 STEP_BITS = 12
@@ -49,11 +51,11 @@ def shard_by_size(table: DataFrame, key: str, n_bytes: Column, limit: int) -> Da
     rows = table.select(
         F.col(key).alias("key"), F.coalesce(n_bytes.cast("long"), F.lit(0).cast("long")).alias("n_bytes"),
         (F.shiftleft(F.xxhash64(key).bitwiseAND(F.lit((1 << KEY_BITS) - 1)), low)
-         + F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << low) - 1))).alias("hash")).checkpoint()
+         + F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << low) - 1))).alias("hash")).transform(checkpointed)
     known, placed, left = 0, [], rows
     while True:
         bits = min(known + STEP_BITS, HASH_BITS)
-        directory = _directory(left, known, bits, limit).checkpoint()
+        directory = _directory(left, known, bits, limit).transform(checkpointed)
         placed.append((bits, directory.where("depth IS NOT NULL")))
         full = directory.where("depth IS NULL").select("cell")
         if full.isEmpty():
