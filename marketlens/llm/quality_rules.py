@@ -172,8 +172,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_ROWS)
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     marked = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
     rows = with_ratios(text_counts(marked)).where(~base_failed()).join(F.broadcast(sample), "doc_id").select("doc_id", "quality", *FEATURES)
-    table = rows.toPandas().sort_values("doc_id", kind="stable")
-    return learn_rules({name: table[name].to_numpy(dtype=float) for name in FEATURES}, table["quality"].to_numpy() == 0)
+    table = rows.orderBy("doc_id").toArrow()  # max_rows at most
+    return learn_rules({name: table[name].to_numpy().astype(float) for name in FEATURES}, table["quality"].to_numpy() == 0)
 
 
 def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
