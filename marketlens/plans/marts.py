@@ -100,28 +100,25 @@ def mart_top_performers(fct_order_items: DataFrame, fct_orders: DataFrame, dim_p
                         dim_customers: DataFrame, n: int = 3, min_orders: int = 100) -> DataFrame:
     """Best and worst ``n`` products, sellers and customer states by GMV, this month and all time.
 
-    One grouping-sets pass over the lines sums GMV per product, seller and
-    person, with a conditional sum for the reporting month; persons then roll
-    up to their latest state. Lines with a NULL key or state are dropped.
+    The lines are summed once per product, once per seller and once per person,
+    each with a conditional sum for the reporting month; persons then roll up
+    to their latest state. Lines with a NULL key or state are dropped.
     """
     anchor = reporting_month_value(fct_orders, min_orders)
-    lines = fct_order_items.select(
-        "product_key", "seller_key", "customer_key", "price",
-        F.when(month_start(TS) == anchor, F.col("price")).alias("_current"))
-    sets = lines.groupingSets([["product_key"], ["seller_key"], ["customer_key"]],
-                              "product_key", "seller_key", "customer_key").agg(
-        F.sum("price").alias("all_time"), F.sum("_current").alias("current_month"),
-        F.grouping_id().alias("_set"))
-    # grouping_id bits follow the grouping columns: product, seller, customer.
-    products = (sets.where((F.col("_set") == 3) & F.col("product_key").isNotNull())
+
+    def gmv_by(key: str) -> DataFrame:
+        return (fct_order_items.where(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.sum("price").alias("all_time"),
+                     F.sum(F.when(month_start(TS) == anchor, F.col("price"))).alias("current_month")))
+
+    products = (gmv_by("product_key")
                 .join(dim_products.select("product_key", "product_category_name_english"), "product_key", "left")
                 .select(F.lit("product").alias("entity_type"), F.col("product_key").alias("entity_id"),
                         F.coalesce("product_category_name_english", F.lit(UNCATEGORIZED)).alias("entity_name"),
                         "all_time", "current_month"))
-    sellers = (sets.where((F.col("_set") == 5) & F.col("seller_key").isNotNull())
-               .select(F.lit("seller").alias("entity_type"), F.col("seller_key").alias("entity_id"),
-                       F.col("seller_key").alias("entity_name"), "all_time", "current_month"))
-    regions = (sets.where((F.col("_set") == 6) & F.col("customer_key").isNotNull())
+    sellers = gmv_by("seller_key").select(F.lit("seller").alias("entity_type"), F.col("seller_key").alias("entity_id"),
+                                          F.col("seller_key").alias("entity_name"), "all_time", "current_month")
+    regions = (gmv_by("customer_key")
                .join(dim_customers.select("customer_key", "customer_state"), "customer_key")
                .where(F.col("customer_state").isNotNull())
                .groupBy("customer_state").agg(F.sum("all_time").alias("all_time"),
@@ -236,8 +233,9 @@ def mart_seller_performance(fct_order_items: DataFrame, fct_orders: DataFrame, f
         F.max(month_start(TS)).alias("_last_month"))
     active = F.col("_last_month") >= F.add_months(last_purchase_month(fct_orders), -months)
 
-    # Orders whose lines all have one seller (lines here all have a known seller), with their line count.
-    per_order = (lines.groupBy("order_id").agg(F.min("seller_key").alias("seller_key"),
+    # Orders whose known-seller lines all have one seller, with their line count.
+    sold = fct_order_items.where(F.col("seller_key").isNotNull())
+    per_order = (sold.groupBy("order_id").agg(F.min("seller_key").alias("seller_key"),
                                               F.max("seller_key").alias("_hi"), F.count("*").alias("_lines"))
                  .where(F.col("seller_key") == F.col("_hi")).drop("_hi"))
     review_sums = fct_reviews.groupBy("order_id").agg(F.sum("review_score").alias("_score_sum"),
@@ -248,7 +246,7 @@ def mart_seller_performance(fct_order_items: DataFrame, fct_orders: DataFrame, f
                   F.sum(F.col("_lines") * F.col("_scored")).alias("_pairs"))
               .select("seller_key", exact_ratio(F.col("_pair_sum"), F.col("_pairs"), 2, 0).alias("avg_review_score")))
 
-    per_product = (lines.where(F.col("product_key").isNotNull())
+    per_product = (sold.where(F.col("product_key").isNotNull())
                    .groupBy("seller_key", "product_key").agg(F.count("*").alias("_n")))
     defects = (per_product.join(catalog.select("product_key", "is_no_photo", "is_orphan"), "product_key")
                .groupBy("seller_key").agg(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -216,3 +217,25 @@ def test_growth_of_order_value_is_rounded_once(spark):
     months = spark.sql(f"SELECT date'2024-01-01' month_start, 1000000.00BD gmv, 1000L orders_count, {rest} "
                        f"UNION ALL SELECT date'2024-02-01', 1123449.96BD, 1000L, {rest}")
     assert current_kpis(months, F.lit("2024-02-01").cast("date")).first().aov_growth_mom == 0.1234
+
+
+def test_top_performers_with_ties_and_missing_keys(spark):
+    from marketlens.plans.marts import mart_top_performers
+
+    jan, feb = datetime(2024, 1, 5), datetime(2024, 2, 5)
+    lines = spark.createDataFrame(
+        [("o1", "p2", "s1", "c1", Decimal("10.00"), jan), ("o2", "p1", "s1", "c2", Decimal("10.00"), feb),
+         ("o3", None, "s2", "c3", Decimal("7.00"), feb)],
+        "order_id string, product_key string, seller_key string, customer_key string, price decimal(10,2), order_purchase_timestamp timestamp_ntz")
+    orders = lines.select("order_id", "order_purchase_timestamp")
+    products = spark.createDataFrame([("p1", "toys"), ("p2", None)], "product_key string, product_category_name_english string")
+    people = spark.createDataFrame([("c1", "SP"), ("c2", "RJ"), ("c3", None)], "customer_key string, customer_state string")
+    found = {(r.entity_type, r.period_type, r.direction, r["rank"], r.entity_id, r.entity_name, float(r.gmv))
+             for r in mart_top_performers(lines, orders, products, people, n=1, min_orders=1).collect()}
+    assert found == {
+        ("product", "all_time", "top", 1, "p1", "toys", 10.0), ("product", "all_time", "bottom", 1, "p1", "toys", 10.0),
+        ("product", "current_month", "top", 1, "p1", "toys", 10.0), ("product", "current_month", "bottom", 1, "p1", "toys", 10.0),
+        ("seller", "all_time", "top", 1, "s1", "s1", 20.0), ("seller", "all_time", "bottom", 1, "s2", "s2", 7.0),
+        ("seller", "current_month", "top", 1, "s1", "s1", 10.0), ("seller", "current_month", "bottom", 1, "s2", "s2", 7.0),
+        ("region", "all_time", "top", 1, "RJ", "RJ", 10.0), ("region", "all_time", "bottom", 1, "RJ", "RJ", 10.0),
+        ("region", "current_month", "top", 1, "RJ", "RJ", 10.0), ("region", "current_month", "bottom", 1, "RJ", "RJ", 10.0)}
