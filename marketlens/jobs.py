@@ -196,7 +196,7 @@ def quality_report(spark: SparkSession, base: str, target: str | None = None) ->
     The core and mart tables are stored first (under ``target``, by default
     in the shared checkpoint folder) so that the checks read them once each,
     as they would after a scheduled build, instead of re-deriving them per
-    check. 
+    check.
     """
     return quality.quality_report(spark, store_warehouse(spark, Sources(spark, base), target or _new_store(spark, "warehouse")))
 
@@ -344,10 +344,7 @@ def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_ingest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Land the nine raw tables by full replacement under ``target`` and report read and written counts."""
-    report = ingest.land_raw_tables(spark, base, target or _new_store(spark, "raw"))
-    if lost := [row.table_name for row in report.where("NOT passed").collect()]:
-        raise RuntimeError(f"rows written differ from rows read: {', '.join(lost)}")
-    return report
+    return ingest.require_complete(ingest.land_raw_tables(spark, base, target or _new_store(spark, "raw")))
 
 
 def warehouse_build(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

@@ -287,10 +287,12 @@ def reconcile_totals(staged: DataFrame, staged_value: Column, fact: DataFrame, f
                        (F.abs(diff) <= F.lit(tolerance)).alias("passed"))
 
 
-def status_of(failures: Column, severity: Column | str) -> Column:
-    """'pass' when there are no failures, else the check's severity."""
+def status_of(failures: Column, severity: Column | str, warn_above: Column | int = 0,
+              error_above: Column | int = 0) -> Column:
+    """'error' for a check of that severity with more than ``error_above`` failures, else 'warn' above ``warn_above``, else 'pass'."""
     sev = F.lit(severity) if isinstance(severity, str) else severity
-    return F.when(failures == 0, F.lit("pass")).otherwise(sev)
+    return (F.when((sev == "error") & (failures > error_above), F.lit("error"))
+            .when(failures > warn_above, F.lit("warn")).otherwise(F.lit("pass")))
 
 
 def key_check_failures(df: DataFrame, checks: Sequence[tuple[str, Sequence[str], bool]]) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans.quality import quality_report
 from marketlens.plans.warehouse import store_warehouse
-from marketlens.sources.ingest import enforce_row_count_gate, land_raw_tables, row_count_gate, table_row_counts
+from marketlens.sources.ingest import (enforce_row_count_gate, land_raw_tables, require_complete, row_count_gate,
+                                       table_row_counts)
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.tables import Sources
 
@@ -38,7 +39,7 @@ def run_pipeline(spark: SparkSession, source: str, target: str,
     the run (naming every such table) before the build starts.
     """
     raw_target = f"{target.rstrip('/')}/raw"
-    land_raw_tables(spark, source, raw_target).collect()
+    require_complete(land_raw_tables(spark, source, raw_target))
     landed = LandedSources(spark, raw_target)
     if expected_counts:
         counts = table_row_counts({name: landed.table(name) for name in RAW_TABLES})

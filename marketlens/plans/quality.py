@@ -283,7 +283,13 @@ def reconcile_payment_value(payments: DataFrame, fct_order_payments: DataFrame)
 @dataclass(frozen=True)
 class Check:
     """One declared check: ``kind`` is not_null, unique, accepted_values, relationships,
-    range, expression, unique_combination or reconcile."""
+    range, expression, unique_combination or reconcile.
+
+    ``where`` is an SQL condition for the rows to check (all by default; a
+    reconciliation compares whole tables and takes none). More failures than
+    ``error_above`` are an error, if the severity is; more than ``warn_above``
+    a warning.
+    """
 
     layer: str
     table: str
@@ -292,6 +298,13 @@ class Check:
     severity: str = "error"
     args: dict = field(default_factory=dict, hash=False, compare=False)
     name: str = ""
+    where: str = ""
+    warn_above: int = 0
+    error_above: int = 0
+
+    def __post_init__(self) -> None:
+        if self.where and self.kind == "reconcile":
+            raise ValueError("a reconciliation compares whole tables and takes no row filter")
 
     @property
     def check_name(self) -> str:
@@ -434,7 +447,7 @@ def _row_failure(check: Check) -> Column:
 
 
 def _group_failures(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
-    df = tables[check.table]
+    df = tables[check.table].where(check.where or "true")
     if check.kind == "unique":
         failures = chk.unique_violations(df, check.columns[0]).agg(F.count("*").alias("failures"))
     elif check.kind == "unique_combination":
@@ -459,12 +472,13 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Seq
     severity, failures, status ('pass', 'warn' or 'error').
     """
     parts: list[DataFrame] = []
-    ordered = sorted(checks, key=lambda ck: ck.table)
-    for table, group in groupby(ordered, key=lambda ck: ck.table):
-        group = list(group)
+    scope = lambda ck: (ck.table, ck.where)
+    for (table, where), same in groupby(sorted(checks, key=scope), key=scope):
+        group = list(same)
+        rows = tables[table].where(where) if where else tables[table]
         row_level = [ck for ck in group if ck.kind in ROW_KINDS]
         if row_level:
-            agg = tables[table].agg(*[_row_failure(ck).alias(f"f{i}") for i, ck in enumerate(row_level)])
+            agg = rows.agg(*[_row_failure(ck).alias(f"f{i}") for i, ck in enumerate(row_level)])
             stacked = F.explode(F.array(*[F.struct(F.lit(ck.check_name).alias("check_name"),
                                                    F.col(f"f{i}").cast("bigint").alias("failures"))
                                           for i, ck in enumerate(row_level)]))
@@ -472,23 +486,22 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Seq
         keys = [ck for ck in group if ck.kind in KEY_KINDS]
         if keys:
             parts.append(chk.key_check_failures(
-                tables[table], [(ck.check_name, ck.columns, ck.kind == "unique_combination") for ck in keys]))
+                rows, [(ck.check_name, ck.columns, ck.kind == "unique_combination") for ck in keys]))
         parts += [_group_failures(ck, tables) for ck in group if ck.kind not in ROW_KINDS + KEY_KINDS]
     meta = spark.createDataFrame(
-        [(ck.layer, ck.table, ck.check_name, ck.kind, ",".join(ck.columns), ck.severity) for ck in checks],
-        "layer string, table_name string, check_name string, check_type string, column_list string, severity string")
+        [(ck.layer, ck.table, ck.check_name, ck.kind, ",".join(ck.columns), ck.severity,
+          ck.warn_above, ck.error_above) for ck in checks],
+        "layer string, table_name string, check_name string, check_type string, column_list string, severity string, "
+        "warn_above long, error_above long")
     return meta.join(_union(parts), "check_name").select(
         "layer", "table_name", "check_name", "check_type", "column_list", "severity", "failures",
-        chk.status_of(F.col("failures"), F.col("severity")).alias("status"))
+        chk.status_of(F.col("failures"), F.col("severity"), F.col("warn_above"), F.col("error_above")).alias("status"))
 
 
 def warehouse_tables(wh) -> dict[str, DataFrame]:
     """Named staging, core and mart tables of a ``Warehouse`` for the declared suites."""
-    names = {"stg_orders": "orders", "stg_customers": "customers", "stg_order_items": "items",
-             "stg_order_payments": "payments", "stg_order_reviews": "reviews", "stg_products": "products",
-             "stg_sellers": "sellers", "stg_geolocation": "geolocation", "stg_category_translation": "translation"}
-    out = {k: getattr(wh, v) for k, v in names.items()}
-    from marketlens.plans.warehouse import BUILD_ORDER
+    from marketlens.plans.warehouse import BUILD_ORDER, STAGING
+    out = {view: getattr(wh, name) for view, name in STAGING.items()}
     out.update({n: getattr(wh, n) for n in BUILD_ORDER})
     return out
 

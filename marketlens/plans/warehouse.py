@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import core, marts, staging
-from marketlens.sources.tables import Sources
+from marketlens.sources.tables import Sources, publish_views
 
 PLANS: dict[str, Callable[["Warehouse"], DataFrame]] = {
     "dim_dates": lambda w: core.dim_dates(w.orders),
@@ -45,6 +45,11 @@ PLANS: dict[str, Callable[["Warehouse"], DataFrame]] = {
     "reporting_month": lambda w: marts.reporting_month(w.fct_orders, w.min_orders),
 }
 
+# Staging tables by the names SQL users see, and the attribute of ``Warehouse`` that holds each.
+STAGING = {"stg_orders": "orders", "stg_customers": "customers", "stg_order_items": "items",
+           "stg_order_payments": "payments", "stg_order_reviews": "reviews", "stg_products": "products",
+           "stg_sellers": "sellers", "stg_geolocation": "geolocation", "stg_category_translation": "translation"}
+
 # The facts that most marts read in several branches of one plan: worth
 # storing once rather than re-deriving per branch.
 SHARED_FACTS = frozenset({"fct_order_items", "fct_orders"})
@@ -188,9 +193,11 @@ def store_warehouse(spark: SparkSession, raw: Sources, target: str, min_orders:
     Tables are built level by level: core tables first, then the marts over
     the stored core files, then the marts that read other marts; within a
     level up to ``threads`` tables are written at once, as separate Spark
-    jobs sharing the cluster.
+    jobs sharing the cluster. The staging tables are published as views of
+    the session (``stg_orders`` and so on).
     """
     built = Warehouse(raw, min_orders, store=target, keep=frozenset(BUILD_ORDER))
+    publish_views({view: getattr(built, name) for view, name in STAGING.items()})
     for level in BUILD_LEVELS:
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
             list(pool.map(built.table, level))

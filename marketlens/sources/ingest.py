@@ -53,6 +53,13 @@ def land_raw_tables(spark: SparkSession, source: str, target: str,
         "table_name", "row_count", "written_count", (F.col("row_count") == F.col("written_count")).alias("passed"))
 
 
+def require_complete(report: DataFrame) -> DataFrame:
+    """Return the report of ``land_raw_tables``, or fail naming every table that was not written whole."""
+    if lost := sorted(row.table_name for row in report.where("NOT passed").collect()):
+        raise RuntimeError(f"rows written differ from rows read: {', '.join(lost)}")
+    return report
+
+
 def row_count_gate(counts: DataFrame, expected: Mapping[str, int], tolerance_pct: float = 1.0) -> DataFrame:
     """Compare actual row counts with expected ones.
 

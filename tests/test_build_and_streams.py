@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlens import jobs
 from marketlens.plans import incremental
 from marketlens.plans.end_to_end import run_pipeline
-from marketlens.sources.ingest import RowCountGateError
+from marketlens.sources.ingest import RowCountGateError, require_complete
 from marketlens.plans.quality import declared_checks
 from marketlens.plans.warehouse import BUILD_ORDER, build_warehouse, store_warehouse
 from marketlens.sources.tables import Sources, load_csv
@@ -206,8 +206,10 @@ def test_quality_report_equals_each_check_run_alone(spark):
 
 def test_build_counts_equal_the_lazy_tables(spark):
     folder = _folder("odd")
+    spark.catalog.dropTempView("stg_order_items")
     built = {r.table_name: r.row_count for r in jobs.warehouse_build(spark, folder, target=_dir()).collect()}
     lazy = jobs.warehouse(spark, folder)
+    assert spark.sql("SELECT count(price) AS n FROM stg_order_items").first().n == lazy.items.where("price IS NOT NULL").count()
     assert built == {name: getattr(lazy, name).count() for name in BUILD_ORDER}
 
 
@@ -243,3 +245,10 @@ def test_a_later_run_leaves_earlier_results_readable(spark, name):
     first = getattr(jobs, name)(spark, _folder("sf0.001"))
     second = getattr(jobs, name)(spark, _folder("sf0.001"))
     assert sorted(map(str, second.collect())) == sorted(map(str, first.collect()))
+
+
+def test_loading_stops_when_a_table_is_not_written_whole(spark):
+    report = spark.createDataFrame([("orders", True), ("sellers", False), ("products", False)], "table_name string, passed boolean")
+    with pytest.raises(RuntimeError, match="products, sellers"):
+        require_complete(report)
+    assert require_complete(report.where("passed")).count() == 1

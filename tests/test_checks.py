@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import checks as chk
@@ -153,3 +154,21 @@ def test_union_of_tables_picked_by_pattern(spark):
     assert list(picked) == ["part_one", "part_two"]
     stacked = union_tables(picked, source_column="src").orderBy("id").collect()
     assert [(r.src, r.id, r.name, r.score) for r in stacked] == [("part_one", 1, "a", None), ("part_two", 2, None, 3.5)]
+
+
+def test_declared_checks_with_row_filter_and_thresholds(spark):
+    from marketlens.plans.quality import Check, run_checks
+
+    t = df(spark, [(1, None), (1, None), (2, None), (3, "a")], "k int, v string")
+    checks = [Check("raw", "t", "not_null", ("v",), name="all"),
+              Check("raw", "t", "not_null", ("v",), name="filtered", where="k = 3"),
+              Check("raw", "t", "not_null", ("v",), name="few", error_above=3),
+              Check("raw", "t", "not_null", ("v",), name="allowed", warn_above=3, error_above=3),
+              Check("raw", "t", "not_null", ("v",), "warn", name="warned", error_above=1),
+              Check("raw", "t", "unique", ("k",), name="key"),
+              Check("raw", "t", "unique", ("k",), name="filtered_key", where="k > 1")]
+    found = {r.check_name: (r.failures, r.status) for r in run_checks(spark, {"t": t}, checks).collect()}
+    assert found == {"all": (3, "error"), "filtered": (0, "pass"), "few": (3, "warn"), "allowed": (3, "pass"),
+                     "warned": (3, "warn"), "key": (1, "error"), "filtered_key": (0, "pass")}
+    with pytest.raises(ValueError, match="row filter"):
+        Check("raw", "t", "reconcile", ("k",), where="k = 1")
