@@ -19,9 +19,13 @@ def generate_series(spark: SparkSession, n: int, name: str = "generated_number")
 
 
 def date_spine(spark: SparkSession, unit: str, start, end, name: str = "date_day") -> DataFrame:
-    """One row per ``unit`` ('day', 'week', 'month', ...) from ``start`` included to ``end`` excluded."""
+    """One row per ``unit`` ('hour', 'day', 'month', ...) from ``start`` included to ``end`` excluded.
+
+    Units of a day or more give dates, shorter ones timestamps without a time zone.
+    """
     step = F.expr(f"INTERVAL 1 {unit.upper()}")
-    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
+    kind = "timestamp_ntz" if unit.lower() in ("hour", "minute", "second") else "date"
+    s, e = (F.lit(str(end_point)).cast(kind) for end_point in (start, end))
     spine = spark.range(1).select(F.explode(F.sequence(s, e, step)).alias(name))
     return spine.where(F.col(name) < e)
 

@@ -38,6 +38,8 @@ def test_date_spine_excludes_the_end_and_series_starts_at_one(spark):
     assert days == [date(2024, 2, 27), date(2024, 2, 28), date(2024, 2, 29)]
     months = tb.date_spine(spark, "month", "2024-01-01", "2024-04-01", "m").count()
     assert months == 3
+    hours = [r.h for r in tb.date_spine(spark, "hour", "2024-03-10 01:00", datetime(2024, 3, 10, 4), "h").orderBy("h").collect()]
+    assert hours == [datetime(2024, 3, 10, h) for h in (1, 2, 3)]
     assert [r.generated_number for r in tb.generate_series(spark, 3).collect()] == [1, 2, 3]
 
 
