@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import month_start
 from marketlens.operators import approx
 from marketlens.operators import tables as tb
-from marketlens.plans import dashboard, marts, quality, reports
+from marketlens.plans import dashboard, insights, marts, quality, reports
 from marketlens.plans.warehouse import Warehouse, build_warehouse, store_warehouse
+from marketlens.plans.warehouse import staging_views as describe_staging_views
 from marketlens.session import shared_dir
 from marketlens.sources import ingest
 from marketlens.sources.schemas import RAW_TABLES
@@ -160,6 +161,8 @@ check_not_null_proportion = _raw_check("check_not_null_proportion")
 check_recency = _raw_check("check_recency")
 check_relationships_where = _raw_check("check_relationships_where")
 check_sequential_values = _raw_check("check_sequential_values")
+check_sequential_days = _raw_check("check_sequential_days")
+threshold_checks = _raw_check("threshold_checks")
 
 
 def reconcile_item_price(spark: SparkSession, base: str) -> DataFrame:
@@ -229,6 +232,27 @@ freight_share_by_route = _report("freight_share_by_route", "items", "orders", "c
 repeat_purchase_interval = _report("repeat_purchase_interval", "orders", "customers")
 
 
+def _insight(name: str, *tables: str):
+    def job(spark: SparkSession, base: str) -> DataFrame:
+        wh = warehouse(spark, base)
+        return getattr(insights, name)(*[getattr(wh, t) for t in tables])
+    job.__name__ = name
+    job.__doc__ = f"The ``{name}`` report over the raw tables under ``base``."
+    return job
+
+
+hourly_order_activity = _insight("hourly_order_activity", "orders", "items")
+category_price_bands = _insight("category_price_bands", "items", "products", "translation")
+catalog_fix_priorities = _insight("catalog_fix_priorities", "mart_catalog_quality", "dim_products", "items")
+customer_address_history = _insight("customer_address_history", "customers", "orders")
+customer_rfm_scores = _insight("customer_rfm_scores", "orders", "customers", "items")
+
+
+def review_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Words of the review comments with the scores of the reviews that have them."""
+    return insights.review_terms(Sources(spark, base).reviews)
+
+
 def review_answer_lag(spark: SparkSession, base: str) -> DataFrame:
     """Review answer speed per creation month and score."""
     return reports.review_answer_lag(Sources(spark, base).reviews)
@@ -347,6 +371,11 @@ def raw_ingest(spark: SparkSession, base: str, target: str | None = None) -> Dat
     return ingest.require_complete(ingest.land_raw_tables(spark, base, target or _new_store(spark, "raw")))
 
 
+def staging_views(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the nine staging views for SQL users; list their columns with types, rows and NULLs."""
+    return describe_staging_views(warehouse(spark, base))
+
+
 def warehouse_build(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Build and store the 15 core and mart tables; report their row counts."""
     return build_warehouse(spark, Sources(spark, base), target or _new_store(spark, "warehouse"))

@@ -250,7 +250,7 @@ def recency(df: DataFrame, col: str, as_of: datetime, unit: str, n: int, by: Seq
 
 
 def sequential_violations(df: DataFrame, col: str, by: Sequence[str] = (), step: int = 1,
-                          bucket_width: int = 4096) -> DataFrame:
+                          bucket_width: int = 4096, unit: str | None = None) -> DataFrame:
     """Rows whose value is not the previous value (per group, in value order) plus ``step``.
 
     The first row of a group passes. NULL values are left out. Adds
@@ -258,15 +258,20 @@ def sequential_violations(df: DataFrame, col: str, by: Sequence[str] = (), step:
     previous row is well defined; the previous row is found per (group,
     block of ``bucket_width`` values) with block edges stitched separately,
     so one group holding many rows is spread over many tasks.
+
+    For dates and zone-free times, ``unit`` ('hour', 'day', 'month', ...) says
+    what ``step`` counts; a block is then one day.
     """
     rows = df.where(F.col(col).isNotNull()).withColumn("_rid", F.monotonically_increasing_id())
     if not by:
         rows = rows.withColumn("_all", F.lit(0))
     groups = list(by) or ["_all"]
-    bucket = F.floor(F.col(col).cast("double") / F.lit(float(bucket_width)))
+    bucket = F.to_date(col) if unit else F.floor(F.col(col).cast("double") / F.lit(float(bucket_width)))
     out = neighbour_in_order(rows, groups, [col, "_rid"], bucket, "prev", "_p")
     out = out.withColumn("previous_value", F.col("_p")[col]).drop("_p", "_rid", *(["_all"] if not by else []))
-    return out.where(F.col("previous_value").isNotNull() & (F.col(col) != F.col("previous_value") + step))
+    value, previous = (F.col(name).cast("timestamp_ntz") if unit else F.col(name) for name in (col, "previous_value"))
+    expected = F.timestamp_add(unit.upper(), F.lit(step), previous) if unit else previous + step
+    return out.where(previous.isNotNull() & (value != expected))
 
 
 def reconcile_totals(staged: DataFrame, staged_value: Column, fact: DataFrame, fact_value: Column,

@@ -97,24 +97,28 @@ def union_tables(tables: Mapping[str, DataFrame], source_column: str | None = "_
     return out
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                running: Mapping[str, str] | None = None) -> DataFrame:
     """Number rows 1..n in ``order`` across the whole table without a single-partition window.
 
     The table is range-partitioned by ``order``, each partition counts its
     rows, the counts become offsets through a window over one row per
     partition, and each row's rank is its partition's offset plus its
     position inside the partition. ``order`` must make rows unique for the
-    ranks to be deterministic.
+    ranks to be deterministic. ``running`` names columns to add up in the same
+    order, each with the name of its running total.
     """
     # Range boundaries are sampled anew whenever the rows are dealt out, so
     # each row's partition is fixed in a checkpoint that all branches read.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = checkpointed(df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id()))
-    sizes = sorted_rows.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
-    return (sorted_rows.join(offsets, "_pid").withColumn(name, (F.col("_offset") + within).cast("bigint"))
-            .drop("_pid", "_offset"))
+    totals = {name: F.lit(1), **{total: F.col(col) for col, total in (running or {}).items()}}
+    sizes = sorted_rows.groupBy("_pid").agg(*[F.sum(value).alias(total) for total, value in totals.items()])
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *[F.coalesce(F.sum(total).over(earlier), F.lit(0)).alias(f"_before_{total}") for total in totals])
+    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sorted_rows.join(offsets, "_pid").select(
+        *df.columns, *[(F.col(f"_before_{total}") + F.sum(value).over(within)).alias(total) for total, value in totals.items()])
 
 
 def column_values(df: DataFrame, col: str, limit: int | None = None, where: Column | None = None,
@@ -152,20 +156,22 @@ def project_columns(df: DataFrame, exclude: Sequence[str] = (), prefix: str = ""
                        for c in df.columns if c.lower() not in drop])
 
 
-def histogram(df: DataFrame, col: str, min_value: float, max_value: float, buckets: int) -> DataFrame:
+def histogram(df: DataFrame, col: str, min_value: float, max_value: float, buckets: int,
+              by: Sequence[str] = ()) -> DataFrame:
     """Row counts per equal-width bucket: 1..buckets inside, 0 below, buckets + 1 at or above the max.
 
-    Columns: bucket, lower_bound, upper_bound (NULL on the open side), lines.
+    Columns: those of ``by`` (groups with a histogram each), bucket,
+    lower_bound, upper_bound (NULL on the open side), lines.
     NULL values are left out.
     """
     width = (max_value - min_value) / buckets
     b = F.width_bucket(F.col(col).cast("double"), F.lit(float(min_value)), F.lit(float(max_value)), F.lit(buckets))
-    counts = df.where(F.col(col).isNotNull()).groupBy(b.cast("bigint").alias("bucket")).agg(
+    counts = df.where(F.col(col).isNotNull()).groupBy(*by, b.cast("bigint").alias("bucket")).agg(
         F.count("*").alias("lines"))
     k = F.col("bucket")
     lower = F.when(k >= 1, F.lit(min_value) + (k - 1) * F.lit(width))
     upper = F.when(k <= buckets, F.lit(min_value) + k * F.lit(width))
-    return counts.select("bucket", lower.cast("double").alias("lower_bound"), upper.cast("double").alias("upper_bound"),
+    return counts.select(*by, "bucket", lower.cast("double").alias("lower_bound"), upper.cast("double").alias("upper_bound"),
                          "lines")
 
 

@@ -49,13 +49,22 @@ def category_movers(product_performance: DataFrame, anchor: Column, n: int = 5)
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def listing_error() -> Column:
+    """Whether a product of the catalog mart lacks its category, name, description or photos."""
+    return (F.col("is_orphan") + F.col("is_no_name") + F.col("is_no_description") + F.col("is_no_photo")) > 0
+
+
+def listing_warning() -> Column:
+    """Whether its description is short or its photos are few."""
+    return (F.col("is_too_short_descr") + F.col("is_not_enough_photo")) > 0
+
+
 def catalog_scorecard(catalog: DataFrame) -> DataFrame:
     """Share of products with an error or only a warning, and a 0 / 0.5 / 1 quality score.
 
     One rollup pass gives the per-category rows and the overall row.
     """
-    error = (F.col("is_orphan") + F.col("is_no_name") + F.col("is_no_description") + F.col("is_no_photo")) > 0
-    warning = (F.col("is_too_short_descr") + F.col("is_not_enough_photo")) > 0
+    error, warning = listing_error(), listing_warning()
     flagged = catalog.select(
         F.coalesce("product_category_name", F.lit(UNCATEGORIZED)).alias("category_name"),
         error.cast("int").alias("_err"), (warning & ~error).cast("int").alias("_warn"),

@@ -256,6 +256,15 @@ def check_sequential_values(raw: Sources) -> DataFrame:
         "order_id", "payment_sequential", F.col("previous_value").cast("bigint").alias("previous_value"))
 
 
+def check_sequential_days(raw: Sources, unit: str = "day", step: int = 1) -> DataFrame:
+    """Purchase days of a buyer state that do not follow its previous one by one day."""
+    buyers = raw.customers.select("customer_id", "customer_state")
+    days = (raw.orders.select("customer_id", F.to_date("order_purchase_timestamp").alias("purchase_day"))
+            .join(buyers, "customer_id").select("customer_state", "purchase_day").distinct())
+    return chk.sequential_violations(days, "purchase_day", ["customer_state"], step, unit=unit).select(
+        "customer_state", "purchase_day", F.col("previous_value").alias("previous_day"))
+
+
 # ---------------------------------------------------------------------------
 # Reconciliations between staged and core tables.
 # ---------------------------------------------------------------------------
@@ -311,6 +320,22 @@ class Check:
         return self.name or f"{self.kind}_{self.table}_{'__'.join(self.columns)}"
 
 
+# Checks of raw tables that tolerate some failures.
+THRESHOLD_CHECKS = (
+    Check("raw", "shop_orders", "not_null", ("order_delivered_customer_date",), name="delivered_has_date",
+          where="order_status = 'delivered'", warn_above=0, error_above=50),
+    Check("raw", "shop_orders", "expression", ("order_delivered_customer_date", "order_delivered_carrier_date"),
+          args={"predicate": "order_delivered_customer_date >= order_delivered_carrier_date"}, name="delivered_after_carrier",
+          where="order_status = 'delivered'", warn_above=100, error_above=1000),
+    Check("raw", "order_payments", "expression", ("payment_installments",), args={"predicate": "payment_installments >= 1"},
+          name="card_installments", where="payment_type = 'credit_card'", warn_above=0, error_above=10),
+    Check("raw", "products", "expression", ("product_weight_g",), args={"predicate": "product_weight_g > 0"}, name="listed_weight",
+          where="product_category_name IS NOT NULL", warn_above=0, error_above=100),
+    Check("raw", "customers", "relationships", ("customer_zip_code_prefix",), name="zip_known",
+          args={"parent": "geolocation", "field": "geolocation_zip_code_prefix"}, where="customer_state = 'SP'", warn_above=10, error_above=50),
+)
+
+
 def _pk(layer: str, table: str, col: str) -> list[Check]:
     return [Check(layer, table, "unique", (col,)), Check(layer, table, "not_null", (col,))]
 
@@ -498,6 +523,19 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Seq
         chk.status_of(F.col("failures"), F.col("severity"), F.col("warn_above"), F.col("error_above")).alias("status"))
 
 
+def threshold_checks(raw: Sources, checks: Sequence[Check] | None = None) -> DataFrame:
+    """Checks of the raw tables that each have a row filter and limits of their own for a warning and an error.
+
+    Columns: check_name, rows_checked (rows that pass the filter), failures, status.
+    """
+    checks = checks or THRESHOLD_CHECKS
+    names = {ck.table for ck in checks} | {ck.args["parent"] for ck in checks if ck.kind == "relationships"}
+    tables = {name: raw.table(name) for name in sorted(names)}
+    counts = _union([tables[ck.table].where(ck.where or "true").agg(F.count("*").alias("rows_checked"))
+                     .select(F.lit(ck.check_name).alias("check_name"), "rows_checked") for ck in checks])
+    return counts.join(run_checks(raw.spark, tables, checks), "check_name").select("check_name", "rows_checked", "failures", "status")
+
+
 def warehouse_tables(wh) -> dict[str, DataFrame]:
     """Named staging, core and mart tables of a ``Warehouse`` for the declared suites."""
     from marketlens.plans.warehouse import BUILD_ORDER, STAGING

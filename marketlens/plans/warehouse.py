@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,6 +146,23 @@ class Warehouse:
         return staging.stg_category_translation(self.raw.translation)
 
 
+def staging_views(warehouse: Warehouse) -> DataFrame:
+    """Publish the nine staging views and describe them: one row per view and column.
+
+    Columns: view_name, column_name, data_type, row_count, null_count. Each
+    view is read once.
+    """
+    views = {view: getattr(warehouse, name) for view, name in STAGING.items()}
+    publish_views(views)
+    parts = []
+    for view, table in views.items():
+        columns = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"), F.count_if(F.col(name).isNull()).alias("null_count"))
+                            for name, kind in table.dtypes])
+        parts.append(table.agg(F.count("*").alias("row_count"), columns.alias("columns")).select(
+            F.lit(view).alias("view_name"), "row_count", F.explode("columns").alias("c")))
+    return reduce(DataFrame.unionByName, parts).select("view_name", "c.column_name", "c.data_type", "row_count", "c.null_count")
+
+
 CORE_TABLES = ("dim_dates", "dim_customers", "dim_products", "dim_sellers",
                "fct_order_items", "fct_orders", "fct_order_payments", "fct_reviews")
 MART_TABLES = ("mart_executive_summary", "mart_top_performers", "mart_product_performance",

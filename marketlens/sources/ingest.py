@@ -12,8 +12,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources.schemas import RAW_TABLES
-from marketlens.sources.tables import read_raw
+from marketlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from marketlens.sources.tables import load_csv, read_raw
+
+# Tables that arrive as plain CSV; review texts have a loader of their own.
+CSV_TABLES = tuple(name for name in RAW_TABLES if name != "order_reviews")
+HEADERLESS = ("category_translation",)
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -53,6 +57,26 @@ def land_raw_tables(spark: SparkSession, source: str, target: str,
         "table_name", "row_count", "written_count", (F.col("row_count") == F.col("written_count")).alias("passed"))
 
 
+def land_csv_tables(spark: SparkSession, source: str, target: str, names: Sequence[str] = CSV_TABLES) -> DataFrame:
+    """Load ``<source>/<name>.csv`` with each raw table's declared types and replace ``<target>/<name>`` whole.
+
+    All files have a header line but those of the category map, whose columns
+    are named by position. Returns table_name, row_count, null_values and
+    text_characters (Unicode code points of all text) of what was stored.
+    """
+    reports = []
+    for name in names:
+        path = f"{target.rstrip('/')}/{name}"
+        load_csv(spark, f"{source.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name], header=name not in HEADERLESS).write.mode("overwrite").parquet(path)
+        stored = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+        add_up = lambda parts: F.coalesce(F.sum(sum(parts, F.lit(0).cast("bigint"))), F.lit(0))
+        reports.append(stored.agg(
+            F.count("*").alias("row_count"), add_up([F.col(c).isNull().cast("int") for c in stored.columns]).alias("null_values"),
+            add_up([F.coalesce(F.char_length(c), F.lit(0)) for c, kind in stored.dtypes if kind == "string"]).alias("text_characters"))
+            .select(F.lit(name).alias("table_name"), "*"))
+    return _union(reports)
+
+
 def require_complete(report: DataFrame) -> DataFrame:
     """Return the report of ``land_raw_tables``, or fail naming every table that was not written whole."""
     if lost := sorted(row.table_name for row in report.where("NOT passed").collect()):

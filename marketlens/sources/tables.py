@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.sources.schemas import RAW_SCHEMAS
 
@@ -82,17 +84,33 @@ def load_csv(spark: SparkSession, path: str, schema=None, header: bool = True,
     """Load delimited text files.
 
     With a declared ``schema`` (a StructType or DDL string) no inference pass
-    is made; without one, types are inferred, which costs an extra scan.
+    is made, and a line or field that does not fit it fails the load; without
+    one, types are inferred, which costs an extra scan. Fields may hold quotes
+    (doubled), line breaks and outer spaces. An empty field is NULL, a pair of
+    double quotes the empty text.
     ``header`` says whether each file's first line holds column names (it is
     then skipped); ``columns`` names the columns by position, for files whose
     header line is missing or not to be trusted.
     """
-    reader = spark.read.option("header", header)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
+    # Spark takes '' for NULL unless NULL has a mark of its own; this one can't stand in a text.
+    reader = spark.read.options(header=header, multiLine=True, escape='"', nullValue="\uffff")
+    if schema is None:
+        df = reader.option("inferSchema", True).csv(path)
+    else:
+        fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+        text = StructType([StructField(field.name, StringType()) for field in fields])
+        raw = reader.options(mode="FAILFAST", enforceSchema=True).schema(text).csv(path)
+        df = raw.select(*[_typed(field) for field in fields])
     return df.toDF(*columns) if columns else df
 
 
+def _typed(field: StructField) -> Column:
+    """The text of a field as its declared type; text that does not fit is an error in every session."""
+    value = F.col(field.name).try_cast(field.dataType)
+    misfit = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), field.name))
+    return F.when(F.col(field.name).isNotNull() & value.isNull(), misfit).otherwise(value).alias(field.name)
+
+
 def publish_views(tables: dict[str, DataFrame]) -> list[str]:
     """Expose each table to SQL under its name (session-scoped temporary views)."""
     for name, df in tables.items():
