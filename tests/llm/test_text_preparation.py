@@ -190,6 +190,21 @@ def test_fuzzy_passages(docs, texts):
     assert len(left) == len(texts)
 
 
+def test_passages_are_found_where_common_phrases_lead_elsewhere(spark):
+    """Every short run of the passage also stands in an earlier text of its own."""
+    passage = [f"p{i}" for i in range(60)]
+    phrases = [(i, " ".join(passage[i : i + 8])) for i in range(53)]
+    texts = [*phrases, (100, " ".join(["before", *passage])), (101, " ".join([*passage, "after"]))]
+    found = fuzzy_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert [tuple(row) for row in found.collect()] == [(101, 100, 0, 60, 1.0)]
+
+
+def test_runs_of_one_word_are_found_whole(spark):
+    texts = [(1, "a b c " + "buy " * 70), (2, "x y " + "buy " * 400 + "z")]
+    found = fuzzy_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {word for row in found for word in range(row.first_word, row.last_word)} == set(range(2, 402))
+
+
 def test_toxicity_on_held_out_rows(spark):
     folder = data_dir("sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
