@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from unicodedata import normalize
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from marketlens.functions.dates import month_start
 from marketlens.functions.numeric import to_money
+from marketlens.functions.text import strip_accents
 from marketlens.operators.tables import global_rank, histogram
 from marketlens.plans.dashboard import listing_error, listing_warning
 from marketlens.plans.marts import UNCATEGORIZED
@@ -116,13 +112,6 @@ def customer_rfm_scores(orders: DataFrame, customers: DataFrame, items: DataFram
     return persons.select("customer_unique_id", "recency_days", "orders_count", "gmv", "recency_score", "frequency_score", "monetary_score")
 
 
-@F.pandas_udf(StringType())
-def decomposed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Unicode normal form D: accents become characters of their own."""
-    for text in texts:
-        yield text.map(lambda value: normalize("NFD", value), na_action="ignore")
-
-
 def review_terms(reviews: DataFrame) -> DataFrame:
     """For each word of the review comments, how many reviews have it and how they score.
 
@@ -132,7 +121,7 @@ def review_terms(reviews: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws(" ", F.coalesce("review_comment_title", F.lit("")), F.coalesce("review_comment_message", F.lit(""))))
     scored = reviews.dropDuplicates(["order_id", "review_id"]).select(
         F.trim("review_score").try_cast("bigint").alias("score"), text.alias("text")).where("score IS NOT NULL")
-    plain = F.regexp_replace(decomposed("text"), r"\p{M}+", "")
+    plain = F.regexp_replace(strip_accents("text"), r"\p{M}+", "")
     terms = scored.select("score", F.explode(F.array_distinct(F.regexp_extract_all(plain, F.lit(r"\p{L}+"), F.lit(0)))).alias("term"))
     return terms.groupBy("term").agg(F.count("*").alias("reviews"), F.avg("score").alias("avg_score"),
                                      F.avg((F.col("score").isin(1, 2)).cast("int")).alias("low_share"))

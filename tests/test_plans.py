@@ -11,7 +11,7 @@ from marketlens import jobs
 from marketlens.__main__ import job_names
 
 STORING = {"raw_ingest", "warehouse_build", "quality_report"}
-PYTHON_ALLOWED = {"zip_city_resolution"}
+PYTHON_ALLOWED = {"zip_city_resolution", "review_terms"}  # both strip accents, which Spark has no function for
 NAMES = [n for n in job_names() if n not in STORING]
 
 
