@@ -10,6 +10,7 @@ import math
 import os
 import re
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -172,9 +173,36 @@ def test_language_model(docs, texts):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_language_model_uses_rare_runs_too(docs, texts, monkeypatch):
+    """Few counts are sent to the tasks here, and the scores are still those of all counts."""
+    for name in ("MODEL_SHARE", "FREQUENT_RUNS", "BUCKET_RUNS"):
+        monkeypatch.setattr(language_model, name, 1000, raising=False)
+    follow = defaultdict(Counter)
+    plain = {doc: b"\n" * 6 + b" ".join(text.encode().lower().split()) + b"\n" for doc, text in texts.items()}
+    for doc, text in plain.items():
+        for i in range(6, len(text) if doc % 2 == 0 else 0):
+            for size in range(7):
+                follow[text[i - size : i]][text[i]] += 1
+
+    @lru_cache(maxsize=None)
+    def probability(context, byte):
+        own = follow.get(context, Counter())
+        if byte in own:
+            return (own[byte] - 0.5) / own.total()
+        lower = probability(context[1:], byte) if context else 1 / 256
+        known = sum(probability(context[1:], other) if context else 1 / 256 for other in own)
+        return lower * 0.5 * len(own) / own.total() / (1 - known) if own else lower
+
+    found = by_id(language_model.score_texts(docs, docs.where("doc_id % 2 = 0")))
+    for doc, text in plain.items():
+        assert found[doc].score == pytest.approx(sum(math.log10(probability(text[i - 6 : i], text[i])) for i in range(6, len(text))))
+
+
 @pytest.mark.parametrize("context", [b"\n\n\n\n\n\n", b" eht d", b"zqxjkv", b"\xa9\xc3 el "])
 def test_language_model_probabilities_sum_to_one(docs, context):
-    scorer = language_model.Scorer(language_model.fit_trie(language_model.corpus_counts(docs)))
+    runs = language_model.corpus_counts(docs).where("NOT is_word").toArrow()
+    levels = language_model.levels(runs["key"].to_numpy(), runs["n"].to_numpy(), range(language_model.CONTEXT_BYTES + 1))
+    scorer = language_model.Scorer(language_model.build_trie(levels))
     keys = (np.arange(256) << 8 * language_model.CONTEXT_BYTES) + int.from_bytes(context, "big")
     assert (10 ** scorer.log10(keys)).sum() == pytest.approx(1)
 
