@@ -227,6 +227,15 @@ def test_passages_are_found_where_common_phrases_lead_elsewhere(spark):
     assert [tuple(row) for row in found.collect()] == [(101, 100, 0, 60, 1.0)]
 
 
+@pytest.mark.parametrize(("length", "between"), [(60, 60), (350, 300)])
+def test_passages_around_replaced_words_are_found(spark, length, between):
+    """Two passages keep their distance while all words between them are others."""
+    first, second = ([f"{name}{i}" for i in range(length)] for name in "pq")
+    texts = [(doc, " ".join([*first, *(f"{name}{i}" for i in range(between)), *second])) for doc, name in ((1, "x"), (2, "y"))]
+    found = fuzzy_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(2, 1, 0, length, 1.0), (2, 1, length + between, 2 * length + between, 1.0)]
+
+
 def test_runs_of_one_word_are_found_whole(spark):
     texts = [(1, "a b c " + "buy " * 70), (2, "x y " + "buy " * 400 + "z")]
     found = fuzzy_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
