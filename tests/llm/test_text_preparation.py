@@ -236,6 +236,24 @@ def test_passages_around_replaced_words_are_found(spark, length, between):
     assert sorted(map(tuple, found)) == [(2, 1, 0, length, 1.0), (2, 1, length + between, 2 * length + between, 1.0)]
 
 
+def test_passages_with_changed_words_are_found(spark):
+    """Made-up passages of 60 words, in which up to a fifth of the words are changed at even or random distances."""
+    rng = np.random.default_rng(1)
+    changes = {"every 6th": lambda: range(5, 60, 6), "every 10th": lambda: range(9, 60, 10), "none": lambda: (),
+               **{f"{n} at random": lambda n=n: rng.choice(np.arange(1, 59), n, replace=False) for n in (3, 6, 9, 11)}}
+    texts, planted = [], {}
+    for kind, places in changes.items():
+        for _ in range(200):
+            doc = len(texts)
+            words, changed = [f"w{doc}x{i}" for i in range(60)], set(places())
+            copy = [f"other{i}" if i in changed else word for i, word in enumerate(words)]
+            texts += [(doc, " ".join(words)), (doc + 1, " ".join([f"before{doc}", *copy, f"after{doc}"]))]
+            planted[doc + 1] = kind
+    found = {row.doc_id for row in fuzzy_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    missed = Counter(kind for doc, kind in planted.items() if doc not in found)
+    assert found <= set(planted) and missed["none"] == 0 and all(n <= 10 for n in missed.values()), missed
+
+
 def test_runs_of_one_word_are_found_whole(spark):
     texts = [(1, "a b c " + "buy " * 70), (2, "x y " + "buy " * 400 + "z")]
     found = fuzzy_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
