@@ -57,8 +57,8 @@ def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = listed[np.minimum(np.searchsorted(listed, anchor), len(listed) - 1)] == anchor
         anchor, starts, ends, text = anchor[used], starts[used], ends[used], text[used]
         pieces = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(anchor), block.column("doc_id").take(pa.array(text)), pa.array(starts - limits[text]), pa.array(pieces, pa.binary())],
-                                         ["anchor", "doc_id", "first", "piece"])
+        yield pa.RecordBatch.from_arrays([pa.array(anchor), *(block.column(name).take(pa.array(text)) for name in ("doc_id", "version")),
+                                          pa.array(starts - limits[text]), pa.array(pieces, pa.binary())], ["anchor", "doc_id", "version", "first", "piece"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +70,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchor, doc, first = (batch.column(name).to_numpy() for name in ("anchor", "doc_id", "first"))
+        anchor, doc, version, first = (batch.column(name).to_numpy() for name in ("anchor", "doc_id", "version", "first"))
         if anchor[0] != last:
             known, owners = known[:0], owners[:0]
         data, limits = joined(text_bytes(batch.column("piece")))
@@ -85,7 +85,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin = np.flatnonzero(new)
         starts, ends = repeated[begin], repeated[np.append(begin[1:], len(repeated))[: len(begin)] - 1] + WINDOW
         offset = first[row[starts]] - limits[row[starts]]
-        yield pa.RecordBatch.from_arrays([pa.array(doc[row[starts]]), pa.array(starts + offset), pa.array(ends + offset)], ["doc_id", "first", "last"])
+        yield pa.RecordBatch.from_arrays([pa.array(doc[row[starts]]), pa.array(version[row[starts]]), pa.array(starts + offset), pa.array(ends + offset)],
+                                         ["doc_id", "version", "first", "last"])
         last = anchor[-1]
         open_bucket = np.concatenate([np.full(len(known), anchor[0]), anchor[row[at]]])[index] == last
         known, owners = distinct[open_bucket], holders[index][open_bucket]
@@ -116,23 +117,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     and apart from each other) and ``kept`` (the bytes left). Strings are
     judged on the texts as given. Null and empty texts have no bytes; texts
     under 50 bytes stay whole; repeats inside one document stay. Rows with
-    one doc_id count as one document, and rows without any are left out, as
+    one doc_id count as one document, each cut by its own text, and rows without any are left out, as
     their order is not defined.
 
     Anchors that only one document has are dropped before any text moves, and
     of whole copies only the first takes part in the search.
     """
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    copies = texts.select("doc_id", F.md5("text").alias("digest"))
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.unhex(F.md5("text")).alias("digest"))
+    copies = texts.select("doc_id", "digest").distinct()
+    version = F.row_number().over(Window.partitionBy("doc_id").orderBy("digest"))
     first = copies.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
-    copies = copies.join(first, "digest").select("doc_id", (F.col("first_doc") < F.col("doc_id")).alias("is_copy")).distinct().transform(checkpointed)
+    copies = copies.join(first, "digest").select(
+        "doc_id", "digest", (F.col("first_doc") < F.col("doc_id")).alias("is_copy"), version.alias("version")).transform(checkpointed)
     bucket = Window.partitionBy("anchor")
-    searched = texts.join(copies.where("NOT is_copy"), "doc_id", "left_semi")
+    searched = texts.join(copies.where("NOT is_copy"), ["doc_id", "digest"], "left_semi")
     anchors = (searched.mapInArrow(_anchors, "anchor long, doc_id long")
                .withColumns({"low": F.min("doc_id").over(bucket), "high": F.max("doc_id").over(bucket)}).where("low < high"))
     lists = anchors.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
-    runs = texts.join(lists, "doc_id").mapInArrow(_shared_runs, "anchor long, doc_id long, first long, piece binary")
-    spans = (runs.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_repeats, "doc_id long, first long, last long")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    return texts.join(copies.join(spans, "doc_id", "left"), "doc_id", "left").mapInArrow(
+    runs = texts.join(copies.where("NOT is_copy").join(lists, "doc_id"), ["doc_id", "digest"]).mapInArrow(
+        _shared_runs, "anchor long, doc_id long, version int, first long, piece binary")
+    spans = (runs.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(_repeats, "doc_id long, version int, first long, last long")
+             .groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    return texts.join(copies.join(spans, ["doc_id", "version"], "left"), ["doc_id", "digest"], "left").mapInArrow(
         _kept, f"doc_id long, n_bytes long, removed array<{SPAN}>, kept binary")

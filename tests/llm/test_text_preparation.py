@@ -106,6 +106,13 @@ def test_repeated_bytes_are_removed_from_later_documents(docs, texts):
         assert [x for span in found[doc].removed for x in (span.first, span.last)] == edges.tolist()
 
 
+def test_rows_with_one_id_are_cut_by_their_own_text(spark):
+    known, new, other = ("".join(f"{name}{i} " for i in range(40)) for name in "abc")
+    rows = [(1, known), (2, known), (2, new), (2, other + known)]
+    found = repeated_bytes.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, bytes(row.kept).decode()) for row in found) == sorted([(1, known), (2, ""), (2, new), (2, other)])
+
+
 def test_tokens_equal_those_of_the_public_library(docs, texts):
     tokens = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     encoding = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
