@@ -1,17 +1,20 @@
-"""Runnable jobs over the tables ``documents``, ``benchmark`` and ``labels`` in a folder."""
+"""Runnable jobs over the tables ``documents``, ``benchmark``, ``labels`` and ``embeddings`` in a folder."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (byte_pairs, decontamination, fuzzy_passages, language_model, quality_rules, repeated_bytes, sharding, simhash,
-                            toxicity)
+from marketlens.llm import (byte_pairs, decontamination, filter_audit, fuzzy_passages, language_model, quality_rules, repeated_bytes, sharding,
+                            simhash, token_counts, toxicity, vector_codes)
 
 SHARD_BYTES = 64 << 20
 RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+MOST_TOKENS = 2048
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -82,3 +85,34 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     weights, bias = toxicity.fit_toxicity(docs, table(spark, base, "labels").where(_fold(5) != 0))
     return toxicity.score_toxicity(docs, weights, bias).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_compression(spark: SparkSession, base: str) -> DataFrame:
+    """Eight codes of four bits for every vector, and how far they are from it."""
+    coded, books = vector_codes.compress(table(spark, base, "embeddings"))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same")
+    code = F.concat_ws("", F.transform(F.sequence(F.lit(1), F.octet_length("codes")), lambda i: F.lower(F.hex(F.substring("codes", i, F.lit(1))))))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five common text filters remove from each language, in every order in which they could be applied.
+
+    A: too few words, B: mostly repeated words, C: many capitals, D: markup or table symbols, E: copy of an earlier text.
+    """
+    fails = {"A": F.col("n_words") < 200, "B": 100 * F.col("n_distinct") < 50 * F.col("n_words"),
+             "C": 100 * F.col("n_capitals") > 3 * F.col("n_chars"), "D": F.col("has_symbol"), "E": F.col("is_copy")}
+    marks = table(spark, base, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    facts = filter_audit.text_facts(table(spark, base, "documents")).join(marks, "doc_id", "left")
+    return filter_audit.audit_filters(facts, F.col("lang"), fails, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def document_token_counts(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether it is longer than a training context.
+
+    ``tokenizer`` is the path of a tokenizer's JSON file, by default the one that ends words in ``TOKENIZER_DIR``.
+    """
+    counts = token_counts.count_tokens(table(spark, base, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
