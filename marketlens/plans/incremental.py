@@ -1,58 +1,20 @@
-"""Incremental maintenance of stored core tables: merge by key, upsert by key.
+"""Keep the stored customer dimension and order fact up to date with batches of new and changed rows.
 
-Tables are stored as numbered versions under one folder (``v=00000001`` ...).
-A merge reads the newest version, writes the merged result as the next
-version and never rewrites the version it reads, so a failed merge leaves
-the table as it was and a rerun starts from the same input. Merging the same
-batch twice gives the same table, since every merge rule is idempotent.
+Both tables are stored in parts by the hash of their key (see
+``sources.parts``), and a batch rewrites only the parts that it changes. The
+merge rules give the same result however often a batch is merged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from marketlens.functions.keys import surrogate_key
 from marketlens.plans.core import FCT_ORDERS_COLUMNS
+from marketlens.sources.parts import PART, PartedTable, hash_part
 
-VERSION = "v"
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{VERSION}=") and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The newest complete version of the table under ``folder``, or None when there is none."""
-    versions = _versions(spark, folder)
-    if not versions:
-        return None
-    try:
-        return spark.read.parquet(f"{folder.rstrip('/')}/{VERSION}={versions[-1]:08d}")
-    except AnalysisException:
-        return None
-
-
-def write_next(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as the next version under ``folder`` and return the stored copy."""
-    versions = _versions(spark, folder)
-    path = f"{folder.rstrip('/')}/{VERSION}={(versions[-1] + 1 if versions else 1):08d}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
+BUCKETS = 64  # parts of a new table; choose so many that one holds some hundred megabytes
 
 # Customer dimension -----------------------------------------------------------------
 
@@ -91,17 +53,24 @@ def merge_customer_snapshots(stored: DataFrame, batch: DataFrame) -> DataFrame:
                          "_a.customer_zip_code_prefix", "first_order_date", "last_order_date", f"_a.{TIE_COLUMN}")
 
 
-def merge_dim_customers(spark: SparkSession, folder: str, pairs: DataFrame) -> DataFrame:
+def fold_customers(table: PartedTable, pairs: DataFrame, buckets: int = BUCKETS) -> list[str]:
+    """Merge (buyer row, order) pairs into the stored dimension; returns the parts that changed."""
+    batch = customer_snapshot(pairs).withColumn(PART, hash_part("customer_unique_id", buckets))
+    return table.fold(batch, ["customer_unique_id"],
+                      lambda stored, new: merge_customer_snapshots(stored, new).withColumn(PART, hash_part("customer_unique_id", buckets)))
+
+
+def merge_dim_customers(spark: SparkSession, folder: str, pairs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Merge a batch of (buyer row, order) pairs into the customer dimension stored under ``folder``.
 
     New persons are inserted; known persons keep the earliest first purchase,
     take the latest last purchase and the address of the latest purchase
-    (ties to the highest customer_id). Returns the dimension's columns.
+    (ties to the highest customer_id). Returns the dimension's columns. All
+    merges of one table must name the same number of ``buckets``.
     """
-    batch = customer_snapshot(pairs)
-    stored = read_latest(spark, folder)
-    merged = batch if stored is None else merge_customer_snapshots(stored, batch)
-    return write_next(spark, merged, folder).select(*DIM_CUSTOMER_COLUMNS)
+    table = PartedTable(spark, folder)
+    fold_customers(table, pairs, buckets)
+    return table.read().select(*DIM_CUSTOMER_COLUMNS)
 
 
 def buyer_order_pairs(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -111,24 +80,19 @@ def buyer_order_pairs(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 # Order fact -----------------------------------------------------------------------------
 
-def upsert_by_key(stored: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``updates`` replace stored rows with the same key; other stored rows stay.
+def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """The greatest row of each key, so that the choice is the same however often a task runs."""
+    rest = F.struct(*[name for name in rows.columns if name != key])
+    return rows.groupBy(key).agg(F.max(rest).alias("_row")).select(
+        *[F.col(key) if name == key else F.col(f"_row.{name}").alias(name) for name in rows.columns])
+
+
+def upsert_fct_orders(spark: SparkSession, folder: str, updates: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Upsert order-fact rows by order_id into the fact stored under ``folder``; returns the whole fact.
 
-    Updates are first reduced to one row per key (the greatest row, so the
-    choice is the same however often a task is recomputed). The stored side
-    is anti-joined on the key, so only keys, not whole rows, decide the result.
+    All upserts into one table must name the same number of ``buckets``.
     """
-    rest = [c for c in updates.columns if c != key]
-    best = F.max_by(F.struct(*rest), F.struct(*rest)).alias("_row")
-    fresh = updates.groupBy(key).agg(best).select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c)
-                                                     for c in updates.columns])
-    if stored is None:
-        return fresh
-    kept = stored.join(fresh.select(key), key, "left_anti").select(*updates.columns)
-    return kept.unionByName(fresh)
-
-
-def upsert_fct_orders(spark: SparkSession, folder: str, updates: DataFrame) -> DataFrame:
-    """Upsert order-fact rows by order_id into the fact stored under ``folder``; returns the new version."""
-    merged = upsert_by_key(read_latest(spark, folder), updates.select(*FCT_ORDERS_COLUMNS), "order_id")
-    return write_next(spark, merged, folder)
+    table = PartedTable(spark, folder)
+    fresh = one_row_per_key(updates.select(*FCT_ORDERS_COLUMNS), "order_id")
+    table.fold(fresh.withColumn(PART, hash_part("order_id", buckets)), ["order_id"])
+    return table.read().select(*FCT_ORDERS_COLUMNS)

@@ -39,14 +39,20 @@ def last_purchase_month(fct_orders: DataFrame) -> Column:
     return fct_orders.select(F.max(month_start(TS))).scalar()
 
 
-def month_spine(fct_orders: DataFrame) -> DataFrame:
-    """Every calendar month from the first to the last purchase month, one row each."""
+def month_spine(fct_orders: DataFrame, months: Column | None = None) -> DataFrame:
+    """Every calendar month from the first to the last purchase month, or those in the array ``months``, one row each."""
     bounds = fct_orders.agg(F.min(TS).alias("lo"), F.max(TS).alias("hi"))
+    if months is not None:
+        return bounds.select(F.explode(months).alias("month_start"))
     return bounds.select(F.explode(month_range(F.col("lo"), F.col("hi"))).alias("month_start"))
 
 
-def mart_executive_summary(fct_orders: DataFrame, fct_order_items: DataFrame, fct_reviews: DataFrame) -> DataFrame:
-    """Eleven KPIs for every month from the first to the last purchase month, without gaps."""
+def mart_executive_summary(fct_orders: DataFrame, fct_order_items: DataFrame, fct_reviews: DataFrame,
+                           months: Column | None = None) -> DataFrame:
+    """Eleven KPIs for every month from the first to the last purchase month, without gaps, or for those in ``months``.
+
+    A month is right if ``months`` and the facts also have the three before it.
+    """
     orders = fct_orders.withColumn("month_start", month_start(TS))
     monthly = orders.groupBy("month_start").agg(
         F.sum("order_value_products").alias("gmv"),
@@ -63,7 +69,7 @@ def mart_executive_summary(fct_orders: DataFrame, fct_order_items: DataFrame, fc
         "month_start", F.col("active_customers").alias("_persons"), "returning_customers")
     scores = (fct_reviews.join(orders.select("order_id", "month_start"), "order_id")
               .groupBy("month_start").agg(exact_mean(F.col("review_score"), 2).alias("avg_review_score")))
-    grid = (month_spine(fct_orders).join(monthly, "month_start", "left")
+    grid = (month_spine(fct_orders, months).join(monthly, "month_start", "left")
             .join(sellers, "month_start", "left").join(retention, "month_start", "left")
             .join(scores, "month_start", "left"))
     filled = grid.select(
@@ -143,8 +149,12 @@ def category_of(dim_products: DataFrame) -> DataFrame:
         F.coalesce("product_category_name_english", F.lit(UNCATEGORIZED)).alias("category_name"))
 
 
-def mart_product_performance(fct_order_items: DataFrame, fct_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """GMV, growth, orders and items for every category and every month, sold or not."""
+def mart_product_performance(fct_order_items: DataFrame, fct_orders: DataFrame, dim_products: DataFrame,
+                             months: Column | None = None) -> DataFrame:
+    """GMV, growth, orders and items for every category and every month, sold or not, or for the months in ``months``.
+
+    A month is right if ``months`` and the facts also have the one before it.
+    """
     lines = (fct_order_items.select("order_id", "product_key", "price", month_start(TS).alias("month_start"))
              .join(category_of(dim_products), "product_key", "left")
              .withColumn("category_name", F.coalesce("category_name", F.lit(UNCATEGORIZED))))
@@ -153,8 +163,8 @@ def mart_product_performance(fct_order_items: DataFrame, fct_orders: DataFrame,
         F.count("*").alias("items_sold"))
     categories = category_of(dim_products).select("category_name").distinct()
     bounds = fct_orders.agg(F.min(TS).alias("lo"), F.max(TS).alias("hi"))
-    spine = member_month_spine(categories, ["category_name"], bounds.select("lo").scalar(),
-                               bounds.select("hi").scalar())
+    spine = (member_month_spine(categories, ["category_name"], bounds.select("lo").scalar(), bounds.select("hi").scalar())
+             if months is None else categories.select("category_name", F.explode(months).alias("month_start")))
     grid = spine.join(measured, ["category_name", "month_start"], "left").select(
         "month_start", "category_name",
         to_money(F.coalesce("gmv", F.lit(0))).alias("gmv"),
