@@ -9,6 +9,7 @@ folder that the caller names, or to a new one in the shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import month_start
 from marketlens.operators import approx
 from marketlens.operators import tables as tb
-from marketlens.plans import dashboard, insights, marts, quality, reports
+from marketlens.plans import buyers, cities, dashboard, insights, marts, quality, recommendations, reports, trends
+from marketlens.plans import delivery_promise as promises
 from marketlens.plans.warehouse import Warehouse, build_warehouse, store_warehouse
 from marketlens.plans.warehouse import staging_views as describe_staging_views
 from marketlens.session import shared_dir
@@ -274,6 +276,51 @@ def review_score_by_category(spark: SparkSession, base: str) -> DataFrame:
     return reports.review_score_by_category(wh.raw.reviews, wh.items, wh.products, wh.translation)
 
 
+def products_bought_together(spark: SparkSession, base: str, min_buyers: int = 2) -> DataFrame:
+    """Pairs of products that at least ``min_buyers`` people both bought."""
+    wh = warehouse(spark, base)
+    return recommendations.products_bought_together(wh.items, wh.orders, wh.customers, min_buyers)
+
+
+def delivery_promise(spark: SparkSession, base: str, cut: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """When to promise delivery to every order purchased at or after ``cut``, by deliveries before it."""
+    wh = warehouse(spark, base)
+    return promises.delivery_promise(wh.orders, wh.items, wh.customers, wh.sellers, cut)
+
+
+def time_to_next_purchase(spark: SparkSession, base: str) -> DataFrame:
+    """How long buyers wait before they buy again."""
+    wh = warehouse(spark, base)
+    return buyers.time_to_next_purchase(wh.orders, wh.customers)
+
+
+def group_retention(spark: SparkSession, base: str, longest: int = 12, target: str | None = None) -> DataFrame:
+    """Returning buyers per month, state and look-back, from a stored table of who bought in which month.
+
+    The table is written to ``target``, by default a new folder in the shared checkpoint folder.
+    """
+    wh, path = warehouse(spark, base), target or _new_store(spark, "customer_months")
+    buyers.customer_months(wh.fct_orders, wh.dim_customers).write.mode("overwrite").parquet(path)
+    return buyers.group_retention(spark.read.parquet(path), longest)
+
+
+def unusual_category_months(spark: SparkSession, base: str) -> DataFrame:
+    """Months in which a category sold unusually much or little for its trend and season."""
+    return trends.unusual_category_months(warehouse(spark, base).mart_product_performance)
+
+
+def order_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Orders waiting at each stage at the end of every day."""
+    return trends.order_backlog(warehouse(spark, base).orders)
+
+
+def city_names(spark: SparkSession, base: str) -> DataFrame:
+    """One clean name for every spelling of a city in the buyer, seller and zip tables."""
+    wh = warehouse(spark, base)
+    return cities.city_names([wh.customers.select("customer_state", "customer_city"), wh.sellers.select("seller_state", "seller_city"),
+                              wh.geolocation.select("geolocation_state", "geolocation_city")])
+
+
 # ---------------------------------------------------------------------------
 # Table utilities applied to marketplace tables
 # ---------------------------------------------------------------------------
