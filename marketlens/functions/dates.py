@@ -21,3 +21,10 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
     e = F.col(end) if isinstance(end, str) else end
     passed = e.cast("timestamp_ntz") - s.cast("timestamp_ntz")
     return F.extract(F.lit("DAY"), passed).cast("bigint") * 24 + F.extract(F.lit("HOUR"), passed)
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, cut toward zero; like ``hours_between`` without a time zone."""
+    passed = (F.col(end) if isinstance(end, str) else end).cast("timestamp_ntz") - (F.col(start) if isinstance(start, str) else start).cast("timestamp_ntz")
+    part = lambda unit: F.extract(F.lit(unit), passed).cast("bigint")
+    return ((part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")) * 60 + part("SECOND")

@@ -254,21 +254,23 @@ def sequential_violations(df: DataFrame, col: str, by: Sequence[str] = (), step:
     """Rows whose value is not the previous value (per group, in value order) plus ``step``.
 
     The first row of a group passes. NULL values are left out. Adds
-    ``previous_value``. Repeated values are told apart by a row id so the
-    previous row is well defined; the previous row is found per (group,
-    block of ``bucket_width`` values) with block edges stitched separately,
-    so one group holding many rows is spread over many tasks.
+    ``previous_value``. Rows with the same value follow each other in the
+    order of their other columns, and equal rows are counted first, so the
+    result does not depend on how rows arrive. The previous row is found per
+    (group, block of ``bucket_width`` values) with block edges stitched
+    separately, so one group holding many rows is spread over many tasks.
 
     For dates and zone-free times, ``unit`` ('hour', 'day', 'month', ...) says
     what ``step`` counts; a block is then one day.
     """
-    rows = df.where(F.col(col).isNotNull()).withColumn("_rid", F.monotonically_increasing_id())
-    if not by:
-        rows = rows.withColumn("_all", F.lit(0))
-    groups = list(by) or ["_all"]
+    rows = df.where(F.col(col).isNotNull()).groupBy(*df.columns).agg(F.count("*").alias("_copies")).withColumn("_all", F.lit(0))
     bucket = F.to_date(col) if unit else F.floor(F.col(col).cast("double") / F.lit(float(bucket_width)))
-    out = neighbour_in_order(rows, groups, [col, "_rid"], bucket, "prev", "_p")
-    out = out.withColumn("previous_value", F.col("_p")[col]).drop("_p", "_rid", *(["_all"] if not by else []))
+    order = [col, *(name for name in df.columns if name != col and name not in by)]
+    out = neighbour_in_order(rows, [*by, "_all"], order, bucket, "prev", "_p")
+    # The second of equal rows has the first before it, and so on.
+    out = out.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
+    previous = F.when(F.col("_copy") == 1, F.col("_p")[col]).otherwise(F.col(col))
+    out = out.select(*df.columns, previous.alias("previous_value"))
     value, previous = (F.col(name).cast("timestamp_ntz") if unit else F.col(name) for name in (col, "previous_value"))
     expected = F.timestamp_add(unit.upper(), F.lit(step), previous) if unit else previous + step
     return out.where(previous.isNotNull() & (value != expected))

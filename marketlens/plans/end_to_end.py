@@ -25,8 +25,11 @@ from marketlens.sources.tables import Sources
 class LandedSources(Sources):
     """Raw tables as landed by ``land_raw_tables``: one Parquet folder per table."""
 
+    def path(self, name: str) -> str:
+        return f"{self.base.rstrip('/')}/{name}"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.base.rstrip('/')}/{name}")
+        return self.spark.read.parquet(self.path(name))
 
 
 def run_pipeline(spark: SparkSession, source: str, target: str,

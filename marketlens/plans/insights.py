@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import month_start
+from marketlens.functions.dates import hours_between, month_start
 from marketlens.functions.numeric import to_money
 from marketlens.functions.text import strip_accents
 from marketlens.operators.tables import global_rank, histogram
@@ -28,7 +28,7 @@ def hourly_order_activity(orders: DataFrame, items: DataFrame) -> DataFrame:
     counts = hours.groupBy("hour_start").agg(F.count("*").alias("orders_count"))
     sales = items.select("order_id", "price").join(hours, "order_id").groupBy("hour_start").agg(F.sum("price").alias("gmv"))
     ends = orders.agg(F.min(TS).alias("first"), F.max(TS).alias("last")).where("first IS NOT NULL")
-    n_hours = F.timestamp_diff("HOUR", hour_start("first"), hour_start("last"))
+    n_hours = hours_between(hour_start("first"), hour_start("last"))
     spine = (ends.select(hour_start("first").alias("first"), F.explode(F.sequence(F.lit(0).cast("long"), n_hours)).alias("n"))
              .select(F.timestamp_add("HOUR", F.col("n").cast("int"), F.col("first")).alias("hour_start")))
     return spine.join(counts, "hour_start", "left").join(sales, "hour_start", "left").select(

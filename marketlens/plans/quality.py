@@ -35,7 +35,7 @@ STATE_CODES = ("AC", "AL", "AP", "AM", "BA", "CE", "DF", "ES", "GO", "MA", "MT",
 # ---------------------------------------------------------------------------
 
 def _raw_score(df: DataFrame) -> DataFrame:
-    return df.withColumn("review_score", staging.review_score("review_score"))
+    return df.withColumn("review_score", F.expr(staging.REVIEW_SCORE))
 
 
 NOT_NULL_CHECKS = (
@@ -97,7 +97,7 @@ def check_accepted_values(raw: Sources) -> DataFrame:
     """Values outside the declared lists of order status, payment type and review score."""
     specs = (("shop_orders", "order_status", F.col("order_status"), ORDER_STATUSES),
              ("order_payments", "payment_type", F.col("payment_type"), PAYMENT_TYPES),
-             ("order_reviews", "review_score", staging.review_score("review_score"), REVIEW_SCORES))
+             ("order_reviews", "review_score", F.expr(staging.REVIEW_SCORE), REVIEW_SCORES))
     return _union([chk.accepted_values_violations(raw.table(t), expr, values).select(
         F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col("value").cast("string").alias("value"),
         "occurrences") for t, c, expr, values in specs])
@@ -138,7 +138,7 @@ def check_accepted_range(raw: Sources) -> DataFrame:
 
 def check_expression(raw: Sources) -> DataFrame:
     """Review rows answered before they were created (unreadable dates pass)."""
-    r = staging.stg_order_reviews(raw.reviews)
+    r = staging.staged("stg_order_reviews", raw.reviews)
     return chk.expression_violations(r, F.col("review_answer_timestamp") >= F.col("review_creation_date")).select(
         "order_id", "review_id", "review_creation_date", "review_answer_timestamp")
 

@@ -34,6 +34,9 @@ class Batch(Sources):
         super().__init__(spark, "")
         self.tables = tables
 
+    def path(self, name: str) -> None:
+        return None
+
     def table(self, name: str) -> DataFrame:
         return self.tables[name]
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import month_start
+from marketlens.functions.dates import hours_between, month_start, seconds_between
 from marketlens.functions.numeric import to_money
 from marketlens.functions.text import city_normal_form, haversine_km, url_host, url_parameter, url_path
 from marketlens.operators.analytics import member_month_spine, neighbour_in_order, period_growth, stage_durations
@@ -319,7 +319,7 @@ def review_answer_lag(reviews: DataFrame) -> DataFrame:
                         F.col("review_answer_timestamp").try_cast("timestamp_ntz").alias("_answered"),
                         F.trim(F.col("review_score")).try_cast("bigint").alias("review_score"))
          .where(F.col("_created").isNotNull() & F.col("review_score").isNotNull())
-         .withColumn("_lag", F.timestamp_diff("HOUR", F.col("_created"), F.col("_answered"))))
+         .withColumn("_lag", hours_between("_created", "_answered")))
     agg = r.groupBy(month_start("_created").alias("month_start"), "review_score").agg(
         F.count("*").alias("reviews"), F.count("_lag").alias("answered"), F.avg("_lag").alias("avg_lag_hours"),
         F.count_if((F.col("_lag") >= 0) & (F.col("_lag") < 24)).alias("_day"),
@@ -344,7 +344,7 @@ def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFra
              .where(F.col("customer_unique_id").isNotNull() & F.col(TS).isNotNull()))
     day = F.datediff(F.to_date(F.col(TS)), F.lit("1970-01-01").cast("date"))
     with_prev = neighbour_in_order(pairs, ["customer_unique_id"], [TS, "order_id"], day, "prev", "_p")
-    gaps = with_prev.withColumn("_gap", F.timestamp_diff("SECOND", F.col("_p")[TS], F.col(TS)) / F.lit(86400.0))
+    gaps = with_prev.withColumn("_gap", seconds_between(F.col("_p")[TS], TS) / F.lit(86400.0))
     # The first order has no gap, so the earliest order with a gap is the second purchase.
     first_gap_order = F.when(F.col("_gap").isNotNull(), F.struct(F.col(TS), F.col("order_id")))
     per_person = gaps.groupBy("customer_unique_id").agg(

@@ -1,72 +1,46 @@
-"""Staging: one lazy projection per raw table, with names fixed and one cast.
+"""Staging: one projection per raw table, with names fixed and a few casts.
 
-Nothing is filtered or deduplicated here; staging only renames and types.
+Nothing is filtered or deduplicated here; staging only renames and types. Each
+projection is SQL text, so that it serves plans and SQL views alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def review_timestamp(c: str | Column) -> Column:
-    """Review date text 'YYYY-MM-DD HH:MM:SS' as a zone-free timestamp; bad text gives NULL."""
-    col = F.col(c) if isinstance(c, str) else c
-    return col.try_cast("timestamp_ntz")
-
-
-def review_score(c: str | Column = "review_score") -> Column:
-    """Score text as an integer, surrounding spaces ignored; bad text gives NULL."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.trim(col).try_cast("bigint")
-
-
-def stg_orders(raw: DataFrame) -> DataFrame:
-    return raw.select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
-                      "order_approved_at", "order_delivered_carrier_date",
-                      "order_delivered_customer_date", "order_estimated_delivery_date")
-
-
-def stg_customers(raw: DataFrame) -> DataFrame:
-    return raw.select("customer_id", "customer_unique_id", "customer_zip_code_prefix",
-                      "customer_city", "customer_state")
-
-
-def stg_order_items(raw: DataFrame) -> DataFrame:
-    return raw.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-
-
-def stg_order_payments(raw: DataFrame) -> DataFrame:
-    return raw.select("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
-
-
-def stg_order_reviews(raw: DataFrame) -> DataFrame:
-    """Reviews with an integer score and parsed dates; blanks and 'NA' comments stay text."""
-    return raw.select(
-        "order_id", "review_id", review_score("review_score").alias("review_score"),
-        "review_comment_title", "review_comment_message",
-        review_timestamp("review_creation_date").alias("review_creation_date"),
-        review_timestamp("review_answer_timestamp").alias("review_answer_timestamp"))
-
-
-def stg_products(raw: DataFrame) -> DataFrame:
-    """Products with the name-length column's spelling fixed (the description column keeps its own)."""
-    return raw.select("product_id", "product_category_name",
-                      F.col("product_name_lenght").alias("product_name_length"),
-                      "product_description_lenght", "product_photos_qty", "product_weight_g",
-                      "product_length_cm", "product_height_cm", "product_width_cm")
-
-
-def stg_sellers(raw: DataFrame) -> DataFrame:
-    return raw.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
-
-
-def stg_geolocation(raw: DataFrame) -> DataFrame:
-    return raw.select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
-                      "geolocation_city", "geolocation_state")
-
-
-def stg_category_translation(raw: DataFrame) -> DataFrame:
-    """Name the category map's two positional columns; the header row read as data stays."""
-    return raw.select(F.col("string_field_0").alias("product_category_name"),
-                      F.col("string_field_1").alias("product_category_name_english"))
+from pyspark.sql import DataFrame
+
+REVIEW_SCORE = "try_cast(trim(review_score) AS bigint)"
+
+# Staging table: its raw table and what it selects from it.
+STAGED: dict[str, tuple[str, tuple[str, ...]]] = {
+    "stg_orders": ("shop_orders", (
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+        "order_delivered_customer_date", "order_estimated_delivery_date")),
+    "stg_customers": ("customers", ("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")),
+    "stg_order_items": ("order_items", ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")),
+    "stg_order_payments": ("order_payments", ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")),
+    # Bad scores and dates give NULL; blanks and 'NA' comments stay text.
+    "stg_order_reviews": ("order_reviews", (
+        "order_id", "review_id", f"{REVIEW_SCORE} AS review_score", "review_comment_title", "review_comment_message",
+        "try_cast(review_creation_date AS timestamp_ntz) AS review_creation_date",
+        "try_cast(review_answer_timestamp AS timestamp_ntz) AS review_answer_timestamp")),
+    # The spelling of the name length is put right; the description length keeps its own.
+    "stg_products": ("products", (
+        "product_id", "product_category_name", "product_name_lenght AS product_name_length", "product_description_lenght", "product_photos_qty",
+        "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")),
+    "stg_sellers": ("sellers", ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")),
+    "stg_geolocation": ("geolocation", (
+        "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state")),
+    # The two columns get their names; the header row that was read as data stays.
+    "stg_category_translation": ("category_translation", (
+        "string_field_0 AS product_category_name", "string_field_1 AS product_category_name_english")),
+}
+
+
+def staged(name: str, raw: DataFrame) -> DataFrame:
+    """The staging table ``name`` of its raw table."""
+    return raw.selectExpr(*STAGED[name][1])
+
+
+def staging_query(name: str, path: str) -> str:
+    """SQL text of the staging table ``name`` over the Parquet files under ``path``."""
+    return f"SELECT {', '.join(STAGED[name][1])} FROM parquet.`{path}`"

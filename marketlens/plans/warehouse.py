@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import core, marts, staging
-from marketlens.sources.tables import Sources, publish_views
+from marketlens.sources.tables import Sources, publish_queries, publish_views
 
 PLANS: dict[str, Callable[["Warehouse"], DataFrame]] = {
     "dim_dates": lambda w: core.dim_dates(w.orders),
@@ -111,39 +111,46 @@ class Warehouse:
     # staging: lazy projections, never stored
     @cached_property
     def orders(self) -> DataFrame:
-        return staging.stg_orders(self.raw.orders)
+        return staging.staged("stg_orders", self.raw.orders)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return staging.stg_customers(self.raw.customers)
+        return staging.staged("stg_customers", self.raw.customers)
 
     @cached_property
     def items(self) -> DataFrame:
-        return staging.stg_order_items(self.raw.items)
+        return staging.staged("stg_order_items", self.raw.items)
 
     @cached_property
     def payments(self) -> DataFrame:
-        return staging.stg_order_payments(self.raw.payments)
+        return staging.staged("stg_order_payments", self.raw.payments)
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return staging.stg_order_reviews(self.raw.reviews)
+        return staging.staged("stg_order_reviews", self.raw.reviews)
 
     @cached_property
     def products(self) -> DataFrame:
-        return staging.stg_products(self.raw.products)
+        return staging.staged("stg_products", self.raw.products)
 
     @cached_property
     def sellers(self) -> DataFrame:
-        return staging.stg_sellers(self.raw.sellers)
+        return staging.staged("stg_sellers", self.raw.sellers)
 
     @cached_property
     def geolocation(self) -> DataFrame:
-        return staging.stg_geolocation(self.raw.geolocation)
+        return staging.staged("stg_geolocation", self.raw.geolocation)
 
     @cached_property
     def translation(self) -> DataFrame:
-        return staging.stg_category_translation(self.raw.translation)
+        return staging.staged("stg_category_translation", self.raw.translation)
+
+
+def publish_staging(warehouse: Warehouse) -> None:
+    """Expose the nine staging tables to SQL; those over files also show files that arrive later."""
+    paths = {view: warehouse.raw.path(staging.STAGED[view][0]) for view in STAGING}
+    publish_queries(warehouse.raw.spark, {view: staging.staging_query(view, path) for view, path in paths.items() if path})
+    publish_views({view: getattr(warehouse, STAGING[view]) for view, path in paths.items() if not path})
 
 
 def staging_views(warehouse: Warehouse) -> DataFrame:
@@ -152,8 +159,8 @@ def staging_views(warehouse: Warehouse) -> DataFrame:
     Columns: view_name, column_name, data_type, row_count, null_count. Each
     view is read once.
     """
-    views = {view: getattr(warehouse, name) for view, name in STAGING.items()}
-    publish_views(views)
+    publish_staging(warehouse)
+    views = {view: warehouse.raw.spark.table(view) for view in STAGING}
     parts = []
     for view, table in views.items():
         columns = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"), F.count_if(F.col(name).isNull()).alias("null_count"))
@@ -214,7 +221,7 @@ def store_warehouse(spark: SparkSession, raw: Sources, target: str, min_orders:
     the session (``stg_orders`` and so on).
     """
     built = Warehouse(raw, min_orders, store=target, keep=frozenset(BUILD_ORDER))
-    publish_views({view: getattr(built, name) for view, name in STAGING.items()})
+    publish_staging(built)
     for level in BUILD_LEVELS:
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
             list(pool.map(built.table, level))

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, FloatType, StringType, StructField, StructType, TimestampNTZType
 
 from marketlens.sources.schemas import RAW_SCHEMAS
 
@@ -35,6 +35,10 @@ class Sources:
         self.spark = spark
         self.base = base
 
+    def path(self, name: str) -> str | None:
+        """Where the files of a table are; None for tables that are not read from files."""
+        return table_path(self.base, name)
+
     def table(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.base, name)
 
@@ -84,8 +88,8 @@ def load_csv(spark: SparkSession, path: str, schema=None, header: bool = True,
     """Load delimited text files.
 
     With a declared ``schema`` (a StructType or DDL string) no inference pass
-    is made, and a line or field that does not fit it fails the load; without
-    one, types are inferred, which costs an extra scan. Fields may hold quotes
+    is made, and a line or field that does not fit it, or would lose part of
+    its value, fails the load; without one, types are inferred, which costs an extra scan. Fields may hold quotes
     (doubled), line breaks and outer spaces. An empty field is NULL, a pair of
     double quotes the empty text.
     ``header`` says whether each file's first line holds column names (it is
@@ -104,11 +108,27 @@ def load_csv(spark: SparkSession, path: str, schema=None, header: bool = True,
     return df.toDF(*columns) if columns else df
 
 
+# Times as text, without a zone and with nothing behind the microseconds but zeros.
+PLAIN_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{0,6}0*)?)?)?\s*$"
+PLAIN_DATE = r"^\s*\d{4}-\d{1,2}-\d{1,2}\s*$"
+
+
 def _typed(field: StructField) -> Column:
-    """The text of a field as its declared type; text that does not fit is an error in every session."""
-    value = F.col(field.name).try_cast(field.dataType)
-    misfit = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), field.name))
-    return F.when(F.col(field.name).isNotNull() & value.isNull(), misfit).otherwise(value).alias(field.name)
+    """The text of a field as its declared type; text that does not fit, or only after rounding, is an error in every session."""
+    text, kind = F.col(field.name), field.dataType
+    value = text.try_cast(kind)
+    loses = F.lit(False)
+    if isinstance(kind, DecimalType):
+        # Spark rounds to the declared scale; the same text with more room for decimals shows it.
+        loses = text.try_cast(DecimalType(38, min(38 - kind.precision + kind.scale, 37))) != value
+    elif isinstance(kind, (DoubleType, FloatType)):
+        loses = F.abs(value).eqNullSafe(F.lit(float("inf"))) & ~text.rlike("(?i)inf")
+    elif isinstance(kind, TimestampNTZType):
+        loses = ~text.rlike(PLAIN_TIME)
+    elif isinstance(kind, DateType):
+        loses = ~text.rlike(PLAIN_DATE)
+    misfit = F.raise_error(F.concat(F.lit(f"{field.name} is no {kind.simpleString()}: "), text))
+    return F.when(text.isNotNull() & (value.isNull() | loses), misfit).otherwise(value).alias(field.name)
 
 
 def publish_views(tables: dict[str, DataFrame]) -> list[str]:
@@ -116,3 +136,14 @@ def publish_views(tables: dict[str, DataFrame]) -> list[str]:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return sorted(tables)
+
+
+def publish_queries(spark: SparkSession, queries: dict[str, str]) -> list[str]:
+    """Expose each query to SQL under its name.
+
+    Every use of such a view runs the query's text anew and so sees files that
+    arrived later, which a view over a DataFrame does not.
+    """
+    for name, query in queries.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    return sorted(queries)

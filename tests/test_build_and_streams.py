@@ -122,9 +122,9 @@ def test_gmv_stream_counts_each_line_once(spark):
     base = _dir()
     _land(wh.raw.items, f"{base}/landing", 5)
     for _ in range(2):
-        start_monthly_gmv(spark, f"{base}/landing", wh.orders, f"{base}/partials", f"{base}/ckpt",
+        start_monthly_gmv(spark, f"{base}/landing", wh.orders, f"{base}/months", f"{base}/ckpt",
                           max_files_per_trigger=2).awaitTermination()
-    got = monthly_gmv(spark, f"{base}/partials")
+    got = monthly_gmv(spark, f"{base}/months")
     lines = wh.items.join(wh.orders.select("order_id", F.trunc("order_purchase_timestamp", "month").alias("month_start")),
                           "order_id")
     want = lines.groupBy("month_start").agg(F.sum("price").cast("decimal(38,2)").alias("gmv"),

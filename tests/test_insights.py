@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 
 from marketlens.operators.checks import sequential_violations
-from marketlens.plans import insights
-from marketlens.sources.tables import load_csv
+from marketlens.plans import insights, reports
+from marketlens.plans.staging import staging_query
+from marketlens.sources.tables import load_csv, publish_queries
 from tests.helpers import customer, item, order, table, ts
 
 
@@ -68,7 +69,40 @@ def test_csv_keeps_text_and_rejects_what_does_not_fit(spark, tmp_path):
     schema = "n bigint, s string, d decimal(18,2)"
     rows = load_csv(spark, f"file://{tmp_path}/good.csv", schema).collect()
     assert [tuple(row) for row in rows] == [(1, ' a "b",\r\nc ', Decimal("1.50")), (None, "", None), (2, None, Decimal("3.00"))]
-    for name, line, message in (("type", b"x,a,1\n", "n is no bigint: x"), ("short", b"1,a\n", "Malformed CSV record")):
+    bad = (("type", b"x,a,1\n", "n is no bigint: x"), ("short", b"1,a\n", "Malformed CSV record"), ("rounded", b"1,a,1.505\n", "d is no decimal.18,2.: 1.505"))
+    for name, line, message in bad:
         (tmp_path / f"{name}.csv").write_bytes(b"n,s,d\n" + line)
         with pytest.raises(Exception, match=message):
             load_csv(spark, f"file://{tmp_path}/{name}.csv", schema).collect()
+
+
+@pytest.mark.parametrize(("kind", "fits", "misfits"), [
+    ("timestamp_ntz", ["2024-03-10 02:30:00", "2024-03-10T02:30:00.120000"], ["2024-03-10 02:30:00+05:00", "2024-03-10 02:30:00Z", "2024-03-10 02:30:00.1234567"]),
+    ("double", ["1.5", "-1e300", "Infinity", "NaN"], ["1e400", "-1e400"]), ("decimal(18,2)", ["1.5000", "-3", "9999999999999999.99"], ["1e-3", "99999999999999999"]),
+    ("date", ["2024-03-10"], ["2024-03-10 02:30:00"])])
+def test_csv_values_are_never_changed(spark, tmp_path, kind, fits, misfits):
+    load = lambda name, value: (tmp_path / name).write_text(f"v\n{value}\n") and load_csv(spark, f"file://{tmp_path}/{name}", f"v {kind}").collect()
+    for i, value in enumerate(fits):
+        assert load(f"fits{i}.csv", value)[0].v is not None
+    for i, value in enumerate(misfits):
+        with pytest.raises(Exception, match="v is no"):
+            load(f"misfits{i}.csv", value)
+
+
+def test_durations_do_not_depend_on_the_time_zone(spark, new_york):
+    """Both spans cross the hour that clocks in New York skip."""
+    orders = table(spark, "shop_orders", [order("a", "c1", "2024-03-10 01:10:00"), order("b", "c2", "2024-03-10 03:30:00")])
+    assert [row.avg_gap_days for row in reports.repeat_purchase_interval(orders, table(spark, "customers", [customer("c1", "p"), customer("c2", "p")])).collect()] == [8400 / 86400]
+    reviews = table(spark, "order_reviews", [("r", "a", "5", "", "", "2024-03-10 01:30:00", "2024-03-10 03:40:00")])
+    assert [row.avg_lag_hours for row in reports.review_answer_lag(reviews).collect()] == [2.0]
+    hours = insights.hourly_order_activity(orders.where("order_id = 'a'").union(table(spark, "shop_orders", [order("c", "c3", "2024-03-10 02:30:00")])), table(spark, "order_items", []))
+    assert sorted(row.hour_start.hour for row in hours.collect()) == [1, 2]
+
+
+def test_staging_views_show_files_that_arrive_later(spark, tmp_path):
+    customers = table(spark, "customers", [customer("c1", "a")])
+    customers.write.parquet(f"{tmp_path}/customers.parquet")
+    publish_queries(spark, {"late_view": staging_query("stg_customers", f"{tmp_path}/customers.parquet")})
+    assert spark.table("late_view").count() == 1
+    customers.write.mode("append").parquet(f"{tmp_path}/customers.parquet")
+    assert spark.sql("SELECT count(*) FROM late_view").first()[0] == 2

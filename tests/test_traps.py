@@ -15,13 +15,13 @@ from tests.helpers import customer, item, order, table
 
 
 def _core(spark, orders, items, customers, reviews=(), products=(), sellers=()):
-    o = staging.stg_orders(table(spark, "shop_orders", list(orders)))
-    i = staging.stg_order_items(table(spark, "order_items", list(items)))
-    c = staging.stg_customers(table(spark, "customers", list(customers)))
-    r = staging.stg_order_reviews(table(spark, "order_reviews", list(reviews)))
-    p = staging.stg_products(table(spark, "products", list(products)))
-    s = staging.stg_sellers(table(spark, "sellers", list(sellers)))
-    t = staging.stg_category_translation(table(spark, "category_translation", [("cat_a", "Alpha")]))
+    o = staging.staged("stg_orders", table(spark, "shop_orders", list(orders)))
+    i = staging.staged("stg_order_items", table(spark, "order_items", list(items)))
+    c = staging.staged("stg_customers", table(spark, "customers", list(customers)))
+    r = staging.staged("stg_order_reviews", table(spark, "order_reviews", list(reviews)))
+    p = staging.staged("stg_products", table(spark, "products", list(products)))
+    s = staging.staged("stg_sellers", table(spark, "sellers", list(sellers)))
+    t = staging.staged("stg_category_translation", table(spark, "category_translation", [("cat_a", "Alpha")]))
     fo = core.fct_orders(i, o, c)
     return dict(o=o, i=i, c=c, r=r, p=p, s=s, t=t, fo=fo,
                 fi=core.fct_order_items(i, o, c, p, s), fr=core.fct_reviews(r, i),
