@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.tables import ROW, numbered
 from marketlens.session import checkpointed
 
 WINDOW_WORDS = 13
@@ -82,10 +83,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_hit`` and ``item_ids``, the sorted
     ids (as text) of the items found. Null or empty texts and items have no
     words and match nothing; an empty benchmark leaves every count at 0.
-    Rows that repeat a doc_id each get the hits of all texts with that id,
-    counted by word position.
+    Each row is judged by its own text, also where ids are null or repeated.
     """
-    texts = docs.select("doc_id", words(F.col("text")).alias("words"))
+    texts = numbered(docs.select("doc_id", "text")).select("doc_id", ROW, words(F.col("text")).alias("words"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("words")).where("size(words) > 0")
     items = items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW_WORDS)))
     lengths = sorted(row[0] for row in items.select("length").distinct().collect()) or [WINDOW_WORDS]
@@ -94,21 +94,21 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                .agg(F.collect_set("item_id").alias("items"))).transform(checkpointed)
     known = _fingerprints(windows.withColumn("words", F.col("passage")), lengths, "passage").select("length", "print").distinct().transform(checkpointed)
     small = lambda table: F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-    suspects = _fingerprints(texts, lengths, "doc_id").join(small(known), ["length", "print"], "left_semi").select("doc_id").distinct()
-    suspected = texts.join(suspects, "doc_id", "left_semi")
+    suspects = _fingerprints(texts, lengths, ROW).join(small(known), ["length", "print"], "left_semi").select(ROW).distinct()
+    suspected = texts.join(suspects, ROW, "left_semi")
     passages = small(windows.groupBy("length", F.xxhash64("passage").alias("hash")).agg(F.collect_list(F.struct("passage", "items")).alias("same")))
     runs = None
     for length in lengths:
         every = suspected.where(F.size("words") >= length).withColumn("start", F.explode(F.expr(f"sequence(1, size(words) - {length} + 1)")))
-        some = every.select("doc_id", F.lit(length).alias("length"), "start", F.expr(f"slice(words, start, {length})").alias("found"))
+        some = every.select(ROW, F.lit(length).alias("length"), "start", F.expr(f"slice(words, start, {length})").alias("found"))
         runs = some if runs is None else runs.union(some)
     hits = (runs.withColumn("hash", F.xxhash64("found")).join(passages, ["length", "hash"])
             .withColumn("match", F.expr("filter(same, x -> x.passage = found)")).where("size(match) > 0"))
-    found = hits.groupBy("doc_id").agg(
+    found = hits.groupBy(ROW).agg(
         F.array_sort(F.collect_set(F.struct("start", "length"))).alias("runs"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.flatten("match.items"))))).alias("item_ids"))
-    counts = texts.select("doc_id", F.size("words").cast("long").alias("n_words"))
-    return counts.join(found.select("doc_id", _covered("runs").cast("long").alias("n_hit"), "item_ids"), "doc_id", "left").select(
+    counts = texts.select("doc_id", ROW, F.size("words").cast("long").alias("n_words"))
+    return counts.join(found.select(ROW, _covered("runs").cast("long").alias("n_hit"), "item_ids"), ROW, "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 

@@ -74,16 +74,23 @@ def count_block(texts: list[bytes]) -> dict[str, np.ndarray]:
     return result
 
 
-def text_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the numbers in ``COUNTS`` for every whole text; a null or empty text has zeros."""
+def _counted(rows: DataFrame, text: str, kept: list[str]) -> DataFrame:
+    """The columns ``kept`` of each row with the counts of its column ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            counts = count_block(text_bytes(block.column("text")))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), *(pa.array(counts[name].astype(np.int64)) for name in COUNTS)], ["doc_id", *COUNTS])
+        for block in blocks(batches, text):
+            counts = count_block(text_bytes(block.column(text)))
+            yield pa.RecordBatch.from_arrays([*(block.column(name) for name in kept), *(pa.array(counts[name].astype(np.int64)) for name in COUNTS)], [*kept, *COUNTS])
+
+    schema = rows.select(*kept).schema
+    for name in COUNTS:
+        schema = schema.add(name, "long")
+    return rows.mapInArrow(run, schema)
+
 
-    schema = ", ".join(f"{name} long" for name in ("doc_id", *COUNTS))
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+def text_counts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the numbers in ``COUNTS`` for every whole text; a null or empty text has zeros."""
+    return _counted(docs.select(F.col("doc_id").cast("long"), "text"), "text", ["doc_id"])
 
 
 def with_ratios(counts: DataFrame) -> DataFrame:
@@ -180,3 +187,10 @@ def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """``doc_id``, its counts, ``base_failed`` and ``kept``; one row for each row of ``docs``."""
     counts = with_ratios(text_counts(docs)).withColumn("base_failed", base_failed())
     return counts.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~rejected(rules)).alias("kept"))
+
+
+def kept_rows(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, each judged by its own text, whatever its id. No row is moved."""
+    places = [f"_{i}" for i in range(len(docs.columns))]  # names that no count has
+    counts = with_ratios(_counted(docs.toDF(*places), places[docs.columns.index("text")], places))
+    return counts.where(~base_failed() & ~rejected(rules)).select(*places).toDF(*docs.columns)

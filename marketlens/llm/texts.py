@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 BLOCK_BYTES = 1 << 18
 WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -67,17 +68,28 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
+LONG_SPAN = 256
+
+
 class Spans:
-    """64-bit hashes of any spans of a byte array: equal bytes give equal hashes, wherever they stand."""
+    """64-bit hashes of any spans of a byte array: equal bytes give equal hashes, wherever they stand.
+
+    The sums modulo 2^64 can't tell some regular strings of a few hundred
+    letters apart, so longer spans are hashed by themselves.
+    """
 
     def __init__(self, data: np.ndarray):
+        self.data = data
         bits = max(19, int(len(data)).bit_length())
         self.inverse = _powers(pow(BASE, -1, 1 << 64), bits)
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(BYTE_CODES[data] * _powers(BASE, bits)[: len(data)], out=self.sums[1:])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+        found = mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+        for i in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():
+            found[i] = xxh3_64_intdigest(self.data[starts[i] : ends[i]])
+        return found
 
     def windows(self, length: int) -> np.ndarray:
         """The hash of every span of ``length`` bytes, by first byte."""
