@@ -1,4 +1,7 @@
-"""Prepare ``documents`` for training: filter, deduplicate, decontaminate and tokenize."""
+"""Prepare ``documents`` for training: filter, deduplicate, decontaminate and tokenize.
+
+Every row is judged by its own text, also where ids are null or repeated.
+"""
 
 from __future__ import annotations
 
@@ -9,33 +12,42 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import byte_pairs, decontamination, fuzzy_passages, quality_rules, simhash
 from marketlens.llm.queries import RANKS, table
-from marketlens.llm.tables import stored
+from marketlens.llm.tables import ROW, numbered, stored
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The texts under their row numbers, so that no two rows count as one document."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` without those whose number is a ``doc_id`` of ``gone``; only the numbers are held in memory."""
+    return rows.join(gone.select(F.col("doc_id").alias(ROW)).hint("shuffle_hash"), ROW, "left_anti").drop(ROW)
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules learned from ``labels`` reject."""
-    rules = quality_rules.fit_rules(docs, table(spark, sf_dir, "labels"))
-    poor = quality_rules.judge(docs, rules).where("NOT kept").select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    return quality_rules.kept_rows(docs, quality_rules.fit_rules(docs, table(spark, sf_dir, "labels")))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    later = simhash.near_copies(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    return _without(rows, simhash.near_copies(_by_row(rows)).where("doc_id <> component_id")).select(docs.columns)
 
 
 def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out of documents that an earlier one has; all documents stay."""
-    cut = fuzzy_passages.remove_passages(docs, fuzzy_passages.repeated_passages(docs))
+    rows = numbered(docs)
+    cut = fuzzy_passages.remove_passages(rows, fuzzy_passages.repeated_passages(_by_row(rows)), ROW).select(docs.columns)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with a twentieth of their words or more in ``benchmark``."""
-    hits = decontamination.benchmark_hits(docs, table(spark, sf_dir, "benchmark"))
-    known = hits.where(decontamination.is_contaminated()).select("doc_id").distinct()
-    return docs.join(known, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    hits = decontamination.benchmark_hits(_by_row(rows), table(spark, sf_dir, "benchmark"))
+    return _without(rows, hits.where(decontamination.is_contaminated())).select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
