@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_pairs, decontamination, quality_rules, queries
+from marketlens.llm import byte_pairs, decontamination, fuzzy_passages, quality_rules, queries
 from marketlens.llm.tables import ROW, numbered
 
 
@@ -75,3 +75,11 @@ def test_newer_letters_and_unbroken_text_are_encoded_as_by_the_library(spark, en
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     for row in byte_pairs.encode(docs, tokens).withColumn("n", F.lit(1)).collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(row.text)
+
+
+def test_a_match_elsewhere_does_not_decide_on_a_passage():
+    """Single short seeds far from each other are chance, however many there are; neighbours support each other."""
+    far = [[(place, place + 7)] for place in (0, 1000, 2000, 3000)]
+    assert fuzzy_passages._likely(far[:2], set()) == fuzzy_passages._likely(far, set()) == []
+    near = [(1030, 20)]  # 30 words behind the second here, 13 behind the first there
+    assert fuzzy_passages._likely([*far, near], set()) == [far[0], far[1], near]
