@@ -123,7 +123,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Anchors that only one document has are dropped before any text moves, and
     of whole copies only the first takes part in the search.
     """
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.unhex(F.md5("text")).alias("digest"))
+    # No column is null here, so the three joins below ask for the same texts in the same order and share one shuffle.
+    text = F.coalesce("text", F.lit("")).alias("text")
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), text).select("*", F.md5("text").alias("digest"))
     copies = texts.select("doc_id", "digest").distinct()
     version = F.row_number().over(Window.partitionBy("doc_id").orderBy("digest"))
     first = copies.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
