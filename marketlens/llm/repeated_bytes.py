@@ -20,12 +20,16 @@ from marketlens.llm.texts import Spans, blocks, joined, text_bytes, window_minim
 from marketlens.session import checkpointed
 
 WINDOW = 50
-ANCHOR = 20
+ANCHOR = 16
 SPAN = "struct<first: long, last: long>"
 
 
 def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: its hash, first byte of the run, byte after it, number of the text."""
+    """Runs of neighbouring windows with one anchor: its hash, first byte of the run, byte after it, number of the text.
+
+    Hashes have 48 bits, which take less room in shuffles. Anchors that share
+    one by chance only cost work, as their windows are compared by others.
+    """
     data, limits = joined(texts)
     hashes = Spans(data).windows(ANCHOR)
     place = np.uint64(max(1, int(len(data)).bit_length()))
@@ -37,12 +41,16 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     new[1:] = (anchor[whole[1:]] != anchor[whole[:-1]]) | (text_of[whole[1:]] != text_of[whole[:-1]])
     first = np.flatnonzero(new)
     starts, ends = whole[first], whole[np.append(first[1:], len(whole))[: len(first)] - 1] + WINDOW
-    return hashes[anchor[starts]].view(np.int64), starts, ends, text_of[starts]
+    return (hashes[anchor[starts]] >> np.uint64(16)).view(np.int64), starts, ends, text_of[starts]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         anchor, _, _, text = anchored_runs(text_bytes(block.column("text")))
+        order = np.lexsort((text, anchor))
+        anchor, text = anchor[order], text[order]
+        once = np.append(True, (np.diff(anchor) != 0) | (np.diff(text) != 0))[: len(anchor)]
+        anchor, text = anchor[once], text[once]
         yield pa.RecordBatch.from_arrays([pa.array(anchor), block.column("doc_id").take(pa.array(text))], ["anchor", "doc_id"])
 
 
