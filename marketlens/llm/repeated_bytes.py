@@ -47,7 +47,7 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         anchor, _, _, text = anchored_runs(text_bytes(block.column("text")))
-        order = np.lexsort((text, anchor))
+        order = np.lexsort((anchor, text))
         anchor, text = anchor[order], text[order]
         once = np.append(True, (np.diff(anchor) != 0) | (np.diff(text) != 0))[: len(anchor)]
         anchor, text = anchor[once], text[once]
