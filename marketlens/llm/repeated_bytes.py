@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.tables import stored
 from marketlens.llm.texts import Spans, blocks, joined, text_bytes, window_minimum
-from marketlens.session import checkpointed
 
 WINDOW = 50
 ANCHOR = 16
@@ -44,9 +44,25 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return (hashes[anchor[starts]] >> np.uint64(16)).view(np.int64), starts, ends, text_of[starts]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress every text by itself, which takes about half the room of a shuffle's own compression."""
+    codec = pa.Codec("zstd")
     for block in blocks(batches):
-        anchor, _, _, text = anchored_runs(text_bytes(block.column("text")))
+        texts = text_bytes(block.column("text"))
+        yield pa.RecordBatch.from_arrays([block.column("doc_id"), block.column("digest"), pa.array([len(text) for text in texts], pa.int64()),
+                                          pa.array([codec.compress(text, asbytes=True) for text in texts], pa.binary())], ["doc_id", "digest", "n_bytes", "packed"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    codec = pa.Codec("zstd")
+    for block in blocks(batches, "n_bytes"):
+        sizes, packed = block.column("n_bytes").to_pylist(), block.column("packed").to_pylist()
+        yield block, [codec.decompress(text, size, asbytes=True) if size else b"" for text, size in zip(packed, sizes, strict=True)]
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, texts in _unpacked(batches):
+        anchor, _, _, text = anchored_runs(texts)
         order = np.lexsort((anchor, text))
         anchor, text = anchor[order], text[order]
         once = np.append(True, (np.diff(anchor) != 0) | (np.diff(text) != 0))[: len(anchor)]
@@ -56,8 +72,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of all runs whose anchor is in the row's list ``shared``."""
-    for block in blocks(batches):
-        texts = text_bytes(block.column("text"))
+    for block, texts in _unpacked(batches):
         data, limits = b"".join(texts), joined(texts)[1]
         anchor, starts, ends, text = anchored_runs(texts)
         lists = block.column("shared")
@@ -101,9 +116,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block, texts in _unpacked(batches):
         kept, spans = [], []
-        for text, copy, found in zip(text_bytes(block.column("text")), block.column("is_copy").to_pylist(), block.column("spans").to_pylist(), strict=True):
+        for text, copy, found in zip(texts, block.column("is_copy").to_pylist(), block.column("spans").to_pylist(), strict=True):
             merged: list[dict[str, int]] = [{"first": 0, "last": len(text)}] if copy and len(text) >= WINDOW else []
             for span in sorted(found or [], key=lambda span: span["first"]):
                 if merged and span["first"] <= merged[-1]["last"]:
@@ -114,7 +129,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(text[a:b] for a, b in zip(ends, [*(span["first"] for span in merged), len(text)], strict=True)))
             spans.append(merged)
         removed = pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))
-        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array([len(text) for text in text_bytes(block.column("text"))], pa.int64()), removed, pa.array(kept, pa.binary())],
+        yield pa.RecordBatch.from_arrays([block.column("doc_id"), block.column("n_bytes"), removed, pa.array(kept, pa.binary())],
                                          ["doc_id", "n_bytes", "removed", "kept"])
 
 
@@ -131,14 +146,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Anchors that only one document has are dropped before any text moves, and
     of whole copies only the first takes part in the search.
     """
-    # No column is null here, so the three joins below ask for the same texts in the same order and share one shuffle.
     text = F.coalesce("text", F.lit("")).alias("text")
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), text).select("*", F.md5("text").alias("digest"))
     copies = texts.select("doc_id", "digest").distinct()
     version = F.row_number().over(Window.partitionBy("doc_id").orderBy("digest"))
     first = copies.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
-    copies = copies.join(first, "digest").select(
-        "doc_id", "digest", (F.col("first_doc") < F.col("doc_id")).alias("is_copy"), version.alias("version")).transform(checkpointed)
+    copies = stored(copies.join(first, "digest").select(
+        "doc_id", "digest", (F.col("first_doc") < F.col("doc_id")).alias("is_copy"), version.alias("version")), "copies")
+    # With the filter, the three joins below ask for the same texts in the same order and share one shuffle.
+    texts = texts.mapInArrow(_packed, "doc_id long, digest string, n_bytes long, packed binary").where("doc_id IS NOT NULL AND digest IS NOT NULL")
     bucket = Window.partitionBy("anchor")
     searched = texts.join(copies.where("NOT is_copy"), ["doc_id", "digest"], "left_semi")
     anchors = (searched.mapInArrow(_anchors, "anchor long, doc_id long")

@@ -18,10 +18,11 @@ WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``limit`` bytes of text, so that arrays over the bytes stay small.
 
-    A longer text forms a run of its own; no row is dropped.
+    ``column`` has the texts or their sizes. A longer text forms a run of its own; no row is dropped.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        sizes = pc.fill_null(values if pa.types.is_integer(values.type) else pc.binary_length(values), 0).to_numpy(zero_copy_only=False)
         block = np.cumsum(sizes, dtype=np.int64) // limit
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]):
             if end > start:
