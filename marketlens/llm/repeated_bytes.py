@@ -20,7 +20,7 @@ from marketlens.llm.tables import stored
 from marketlens.llm.texts import Spans, blocks, joined, text_bytes, window_minimum
 
 WINDOW = 50
-ANCHOR = 16
+ANCHOR = 20
 SPAN = "struct<first: long, last: long>"
 
 
