@@ -309,6 +309,12 @@ def unusual_category_months(spark: SparkSession, base: str) -> DataFrame:
     return trends.unusual_category_months(warehouse(spark, base).mart_product_performance)
 
 
+def gmv_change_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """How orders, baskets, prices and the category mix changed each month's GMV."""
+    wh = warehouse(spark, base)
+    return trends.gmv_change_drivers(wh.fct_order_items, wh.dim_products)
+
+
 def order_backlog(spark: SparkSession, base: str) -> DataFrame:
     """Orders waiting at each stage at the end of every day."""
     return trends.order_backlog(warehouse(spark, base).orders)

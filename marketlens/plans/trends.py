@@ -1,4 +1,4 @@
-"""Series over time: unusual months and waiting orders."""
+"""Series over time: unusual months, reasons for changes in sales, and waiting orders."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import month_start
+from marketlens.functions.numeric import to_money
 from marketlens.operators.tables import date_spine
+from marketlens.plans.marts import UNCATEGORIZED, category_of
 
 
 def _median(values: Column) -> Column:
@@ -40,6 +43,44 @@ def unusual_category_months(performance: DataFrame, reach: int = 6, limit: float
                         F.coalesce(F.abs(score) > limit, F.lit(False)).alias("is_unusual"))
 
 
+def gmv_change_drivers(fct_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Why GMV changed against the month before: more orders, larger baskets, other prices or another mix of categories.
+
+    The effects add up to ``gmv_change`` but for rounding. They are NULL if
+    either month had no sales. The first month has no row, a later one without
+    sales has. Lines of unknown orders have no month and don't count.
+
+    Months and their categories are summed in one pass over the lines.
+    """
+    bought = "order_purchase_timestamp"
+    lines = (fct_order_items.where(F.col(bought).isNotNull()).select("order_id", "product_key", "price", month_start(bought).alias("month"))
+             .join(category_of(dim_products), "product_key", "left").withColumn("category", F.coalesce("category_name", F.lit(UNCATEGORIZED))))
+    sums = lines.groupingSets([["month"], ["month", "category"]], "month", "category").agg(
+        (F.grouping("category") == 1).alias("is_total"), F.coalesce(F.sum("price"), F.lit(0)).alias("gmv"), F.count("*").alias("lines"),
+        F.count_distinct("order_id").alias("orders"))
+    series = Window.partitionBy("is_total", "category").orderBy("month")
+    pairs = sums.withColumns({f"last_{name}": F.lag(name).over(series) for name in ("month", "gmv", "lines", "orders")}).where("last_month IS NOT NULL")
+    follows = F.col("last_month") == F.add_months("month", -1)
+    price, last_price = F.col("gmv").cast("double") / F.col("lines"), F.col("last_gmv").cast("double") / F.col("last_lines")
+    of_total = lambda name: F.max(F.when(F.col("is_total"), F.col(name))).alias(name)
+    months = pairs.groupBy("month").agg(
+        *(of_total(name) for name in ("gmv", "lines", "orders", "last_month", "last_gmv", "last_lines", "last_orders")),
+        F.coalesce(F.sum(F.when(~F.col("is_total") & follows, F.col("lines") * (price - last_price))), F.lit(0.0)).alias("price_effect"))
+
+    # A month without sales appears between its neighbours.
+    every = months.withColumn("month_start", F.explode(F.sequence(F.add_months("last_month", 1), F.col("month"), F.expr("INTERVAL 1 MONTH"))))
+    now = F.when(F.col("month_start") == F.col("month"), F.col("gmv")).otherwise(0)
+    before = F.when(F.col("month_start") == F.add_months("last_month", 1), F.col("last_gmv")).otherwise(0)
+    last_gmv = F.col("last_gmv").cast("double")
+    orders = (F.col("orders") - F.col("last_orders")) * last_gmv / F.col("last_orders")
+    basket = (F.col("lines") / F.col("orders") - F.col("last_lines") / F.col("last_orders")) * F.col("orders") * last_gmv / F.col("last_lines")
+    change = every.select("month_start", to_money(now - before).alias("gmv_change"), follows.alias("follows"), orders.alias("orders_effect"),
+                          basket.alias("basket_effect"), "price_effect")
+    mix = F.col("gmv_change").cast("double") - F.col("orders_effect") - F.col("basket_effect") - F.col("price_effect")
+    effects = {"orders_effect": F.col("orders_effect"), "basket_effect": F.col("basket_effect"), "mix_effect": mix, "price_effect": F.col("price_effect")}
+    return change.select("month_start", "gmv_change", *(F.when(F.col("follows"), F.round(effect, 2)).alias(name) for name, effect in effects.items()))
+
+
 def order_backlog(orders: DataFrame, unit: str = "day", start: date | None = None, end: date | None = None) -> DataFrame:
     """Orders waiting at each stage at the end of every ``unit`` (day, week or month) from ``start`` to before ``end``.
 
