@@ -9,7 +9,7 @@ folder that the caller names, or to a new one in the shared checkpoint folder.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from marketlens.operators import approx
 from marketlens.operators import tables as tb
 from marketlens.plans import buyers, cities, dashboard, insights, marts, quality, recommendations, reports, trends
 from marketlens.plans import delivery_promise as promises
+from marketlens.plans import order_forecast as forecasts
 from marketlens.plans.warehouse import Warehouse, build_warehouse, store_warehouse
 from marketlens.plans.warehouse import staging_views as describe_staging_views
 from marketlens.session import shared_dir
@@ -288,6 +289,12 @@ def delivery_promise(spark: SparkSession, base: str, cut: datetime = datetime(20
     return promises.delivery_promise(wh.orders, wh.items, wh.customers, wh.sellers, cut)
 
 
+def order_forecast(spark: SparkSession, base: str, cut: date = date(2024, 10, 1)) -> DataFrame:
+    """Orders to expect in every buyer state in each week of the quarter after ``cut``."""
+    wh = warehouse(spark, base)
+    return forecasts.order_forecast(wh.orders, wh.customers, cut)
+
+
 def time_to_next_purchase(spark: SparkSession, base: str) -> DataFrame:
     """How long buyers wait before they buy again."""
     wh = warehouse(spark, base)

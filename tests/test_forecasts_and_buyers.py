@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.plans import buyers, cities, recommendations, trends
+from marketlens.plans import buyers, cities, order_forecast, recommendations, trends
 from marketlens.plans.delivery_promise import delivery_promise
 from marketlens.sources.tables import Sources
 from tests.conftest import data_dir
@@ -168,3 +168,25 @@ def test_city_names_equal_a_plain_search(spark, folder):
     rows = [tuple(row) for place in places for row in place.collect()]
     found = cities.city_names(places).collect()
     assert {(row.state, row.raw_city): (row.rows, row.city) for row in found} == _plain_city_names(rows) and len(found) == len({row[:2] for row in found})
+
+
+def test_expected_weeks_follow_season_and_growth():
+    """The year before, the second week sold three times as much as the weeks before the first; sales have doubled since."""
+    year = {week: 10 for week in range(-60, 0)} | {-51: 30} | {week: 20 for week in range(-4, 0)}
+    assert order_forecast.expected_weeks(year, 3, 4) == [20.0, 60.0, 20.0]
+    assert order_forecast.expected_weeks({-1: 8, -2: 4}, 2, 4) == [3.0, 3.0] and order_forecast.expected_weeks({}, 1, 4) == [0.0]
+
+
+def test_forecast_beats_last_year_and_sees_no_later_order(spark):
+    raw, cut = Sources(spark, data_dir("sf0.1")), date(2024, 10, 1)
+    orders, customers = raw.table("shop_orders"), raw.table("customers")
+    rows = order_forecast.order_forecast(orders, customers, cut).collect()
+    expected = {(row.customer_state, row.week_start): row.expected_orders for row in rows}
+    weekly = Counter()
+    for row in orders.join(customers, "customer_id").select("customer_state", F.to_date("order_purchase_timestamp").alias("day")).where("day IS NOT NULL").collect():
+        weekly[row.customer_state, cut + timedelta(days=(row.day - cut).days // 7 * 7)] += 1
+    assert len(rows) == len(expected) == 13 * len({state for state, week in weekly if week < cut}) and min(expected.values()) >= 0
+    error = sum(abs(value - weekly[key]) for key, value in expected.items())
+    assert error <= 0.7 * sum(abs(weekly[state, week - timedelta(days=364)] - weekly[state, week]) for state, week in expected)
+    earlier = orders.where(F.col("order_purchase_timestamp") < F.lit(cut).cast("timestamp_ntz"))
+    assert {(row.customer_state, row.week_start): row.expected_orders for row in order_forecast.order_forecast(earlier, customers, cut).collect()} == expected
