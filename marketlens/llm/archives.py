@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from base64 import b32decode
 from collections.abc import Callable, Iterator
 from hashlib import sha1
 from io import BufferedReader, BytesIO
@@ -65,6 +66,14 @@ def arc_records(content: bytes, file: str) -> Iterator[dict]:
                "payload_digest": sha1(payload).hexdigest(), "truncated": len(found) < length}
 
 
+def _hex_digest(value: str | None) -> str | None:
+    """A SHA-1 digest of a header in hex, as which or in base 32 it may be given; null for other algorithms."""
+    algorithm, _, digest = (value or "").partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return b32decode(digest.upper()).hex() if len(digest) == 32 else digest.lower()
+
+
 def warc_records(content: bytes, file: str) -> Iterator[dict]:
     """Read one WARC file, plain or gzipped, by the declared lengths."""
     stream = _opened(content)
@@ -76,11 +85,11 @@ def warc_records(content: bytes, file: str) -> Iterator[dict]:
             name, _, value = line.partition(b":")
             header[name.strip().lower().decode()] = value.strip().decode("utf-8", "replace")
         found = stream.read(int(header["content-length"]))
-        digest = header.get("warc-payload-digest", "").removeprefix("sha1:")
         whole = header["warc-type"] != "revisit"
         payload = http_payload(found)
+        size = len(payload) if whole else header.get("payload-length")
         yield {"record_id": header["warc-record-id"], "record_type": header["warc-type"], "url": header.get("warc-target-uri"), "date": header.get("warc-date"),
-               "payload_digest": sha1(payload).hexdigest() if whole else digest, "payload_bytes": len(payload) if whole else int(header["payload-length"]),
+               "payload_digest": sha1(payload).hexdigest() if whole else _hex_digest(header.get("warc-payload-digest")), "payload_bytes": None if size is None else int(size),
                "refers_to": header.get("warc-refers-to"), "refers_to_date": header.get("warc-refers-to-date"), "content": found}
 
 
@@ -110,7 +119,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """All records of the WARC files in a folder, with size and digest of the full payload.
 
-    A response's are taken from its bytes, a revisit's from its header.
+    A response's are taken from its bytes, a revisit's from its header; what
+    that doesn't tell is null, such as the size in files of most other tools.
     """
     return _read(spark, path, WARC_SCHEMA, warc_records).withColumns({name: F.to_timestamp(name, "yyyy-MM-dd'T'HH:mm:ssX") for name in ("date", "refers_to_date")})
 

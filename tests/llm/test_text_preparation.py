@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import os
@@ -304,3 +305,15 @@ def test_empty_tables_give_empty_results(spark):
                    fuzzy_passages.repeated_passages(empty), quality_rules.judge(empty, []), byte_pairs.encode(empty, tokens),
                    language_model.score_texts(empty, empty), toxicity.score_toxicity(empty, *toxicity.learn_weights([], np.zeros(0)))):
         assert result.count() == 0
+
+
+def test_archives_of_other_tools(spark, tmp_path):
+    """Made-up revisits whose digests are in base 32, of another algorithm or missing, and which don't tell the full size."""
+    page = hashlib.sha1(b"page")
+    digests = {"a": f"sha1:{base64.b32encode(page.digest()).decode()}", "b": f"SHA1:{page.hexdigest().upper()}", "c": "md5:00", "d": None}
+    records = [f"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
+               + (f"WARC-Payload-Digest: {digest}\r\n" if digest else "") + "Content-Length: 19\r\n\r\nHTTP/1.1 200 OK\r\n\r\n\r\n\r\n" for name, digest in digests.items()]
+    (tmp_path / "other.warc").write_bytes("".join(records).encode())
+    found = archives.read_warc(spark, f"file://{tmp_path}").collect()
+    assert [(row.record_type, row.payload_digest, row.payload_bytes) for row in found] == [
+        ("revisit", digest, None) for digest in (page.hexdigest(), page.hexdigest(), None, None)]
