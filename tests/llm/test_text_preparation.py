@@ -19,9 +19,10 @@ import tiktoken
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from marketlens.llm import (archives, byte_pairs, decontamination, fuzzy_passages, language_model, quality_rules, repeated_bytes, sharding,
+from marketlens.llm import (archives, byte_pairs, components, decontamination, fuzzy_passages, language_model, quality_rules, repeated_bytes, sharding,
                             simhash, toxicity)
 from marketlens.llm.components import connected_components
+from marketlens.session import checkpointed
 from tests.conftest import data_dir
 
 ODD = ["", None, "   \n\t", "word", "a" * 5000, "b" + "a" * 60, "a" * 49, "same words again " * 40, "same words again " * 40, "É é <|endoftext|> don't  \n\n x",
@@ -77,6 +78,23 @@ def test_components(spark):
     assert {node: row.component for node, row in found.items()} == {2: 1, 3: 1, 10: 1, 15: 1, 20: 1, 8: 7, 9: 7}
 
 
+def test_components_of_small_graphs_take_one_round(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(components, "checkpointed", lambda table: kept.append(table) or checkpointed(table))
+    links = spark.createDataFrame([(i * 7 % 1000, (i + 1) * 7 % 1000) for i in range(999)], "a long, b long").coalesce(1)
+    found = connected_components(links)
+    assert {row.component for row in found.collect()} == {0} and found.count() == 999
+    assert len(kept) == 2
+    assert "BroadcastHashJoin" not in kept[1]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_components_across_partitions_and_chunks(spark, monkeypatch):
+    monkeypatch.setattr(components, "CHUNK_LINKS", 10)
+    links = [(i, i + 3) for i in range(300)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()
+    assert {row.node: row.component for row in found} == {i: i % 3 for i in range(3, 303)}
+
+
 def test_simhash_groups(docs, texts):
     def fingerprint(text):
         hashes = [xxh64_intdigest(x, 42) for x in simhash.shingles(text.encode(), 3)]
