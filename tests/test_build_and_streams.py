@@ -14,7 +14,7 @@ from marketlens.plans import incremental
 from marketlens.plans.end_to_end import run_pipeline
 from marketlens.sources.ingest import RowCountGateError, require_complete
 from marketlens.plans.quality import declared_checks
-from marketlens.plans.warehouse import BUILD_ORDER, build_warehouse, store_warehouse
+from marketlens.plans.warehouse import BUILD_ORDER, Warehouse, build_warehouse, store_warehouse
 from marketlens.sources.tables import Sources, load_csv
 from marketlens.streaming.monthly_gmv import monthly_gmv, start_monthly_gmv
 from marketlens.streaming.order_ingest import ingested_orders, start_order_ingest
@@ -252,3 +252,13 @@ def test_loading_stops_when_a_table_is_not_written_whole(spark):
     with pytest.raises(RuntimeError, match="products, sellers"):
         require_complete(report)
     assert require_complete(report.where("passed")).count() == 1
+
+
+def test_other_facts_start_from_the_stored_order_fact(spark, tmp_path):
+    wh = Warehouse(Sources(spark, _folder("sf0.001")), store=str(tmp_path / "wh"), keep=frozenset({"fct_orders"}))
+    read = {name: " ".join(wh.plan(name).inputFiles()) for name in ("fct_order_items", "fct_order_payments", "fct_reviews")}
+    assert all("/fct_orders/" in files for files in read.values())
+    assert not any(f"/{raw}.parquet" in files for files in read.values() for raw in ("shop_orders", "customers"))
+    lazy = Warehouse(Sources(spark, _folder("sf0.001")))
+    for name in read:
+        assert wh.plan(name).exceptAll(lazy.plan(name)).isEmpty() and lazy.plan(name).exceptAll(wh.plan(name)).isEmpty()
