@@ -14,7 +14,7 @@ from marketlens.plans import incremental
 from marketlens.plans.end_to_end import run_pipeline
 from marketlens.sources.ingest import RowCountGateError, require_complete
 from marketlens.plans.quality import declared_checks
-from marketlens.plans.warehouse import BUILD_ORDER, Warehouse, build_warehouse, store_warehouse
+from marketlens.plans.warehouse import BUILD_ORDER, Warehouse, build_warehouse, store_table, store_warehouse
 from marketlens.sources.tables import Sources, load_csv
 from marketlens.streaming.monthly_gmv import monthly_gmv, start_monthly_gmv
 from marketlens.streaming.order_ingest import ingested_orders, start_order_ingest
@@ -262,3 +262,9 @@ def test_other_facts_start_from_the_stored_order_fact(spark, tmp_path):
     lazy = Warehouse(Sources(spark, _folder("sf0.001")))
     for name in read:
         assert wh.plan(name).exceptAll(lazy.plan(name)).isEmpty() and lazy.plan(name).exceptAll(wh.plan(name)).isEmpty()
+
+
+def test_stored_tables_pack_ids(spark, tmp_path):
+    rows = spark.range(2000).select(F.md5(F.col("id").cast("string")).alias("id"))
+    store_table(rows.coalesce(1), str(tmp_path / "t"))
+    assert sum(file.stat().st_size for file in (tmp_path / "t").glob("*.parquet")) < 0.8 * 32 * 2000
