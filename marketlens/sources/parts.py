@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.session import checkpointed
+from marketlens.session import COMPRESSION, landed
 
 PART = "part"
 
@@ -69,18 +69,21 @@ class PartedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", f"{self.folder}/data").parquet(*paths).select(*schema.names)
 
-    def replace(self, rows: DataFrame, parts: Collection[str], sources: Mapping[str, int] | None = None) -> None:
-        """Put ``rows`` in the place of the named parts; a part without rows is gone afterwards."""
+    def replace(self, rows: DataFrame, parts: Collection[str] | None, sources: Mapping[str, int] | None = None) -> set[str]:
+        """Put ``rows`` in the place of the named parts (None: of all); a part without rows is gone afterwards. Returns the parts with rows."""
         number, about = self._manifest()
         target = f"data/v={number + 1:08d}"
-        rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(f"{self.folder}/{target}")
+        rows.hint("rebalance", PART).write.mode("overwrite").option("compression", COMPRESSION).partitionBy(PART).parquet(f"{self.folder}/{target}")
         written = {name.split("=", 1)[1] for name in self._children(target) if name.startswith(f"{PART}=")}
+        if parts is None:
+            parts = written | about["parts"].keys()
         if not written <= set(parts):
             raise ValueError(f"rows of other parts than those to replace: {sorted(written - set(parts))}")
         kept = {part: version for part, version in about["parts"].items() if part not in parts}
         about = {"schema": rows.schema.jsonValue(), "parts": kept | dict.fromkeys(sorted(written), number + 1), "sources": dict(sources or {})}
         manifest = self.spark.createDataFrame([(json.dumps(about),)], "value string").coalesce(1)
         manifest.write.mode("overwrite").text(f"{self.folder}/manifests/{number + 1:08d}")
+        return written
 
     def fold(self, batch: DataFrame, keys: list[str], merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
              gone: DataFrame | None = None, also: Collection[str] = ()) -> list[str]:
@@ -92,17 +95,16 @@ class PartedTable:
         parts of the batch and those in ``also``. Parts that come out as they
         were are not written, so folding a batch in again writes nothing.
         """
-        batch = checkpointed(batch)
+        if self._manifest()[1]["schema"] is None:
+            return sorted(self.replace(batch, None) | set(also))
+        batch = landed(batch)
         touched = {row[PART] for row in batch.select(PART).distinct().collect()} | set(also)
         stored = self.read(touched)
-        if stored is None:
-            self.replace(batch, touched)
-            return sorted(touched)
         ids = batch.select(*keys).union(gone.select(*keys)).distinct() if gone is not None else batch.select(*keys).distinct()
-        ids = checkpointed(ids.toDF(*(f"_{key}" for key in keys)))
+        ids = landed(ids.toDF(*(f"_{key}" for key in keys)))
         same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-        before = checkpointed(stored.join(ids, same, "left_semi"))
-        after = checkpointed(merge(before, batch).select(*batch.columns)) if merge else batch
+        before = landed(stored.join(ids, same, "left_semi"))
+        after = landed(merge(before, batch).select(*batch.columns)) if merge else batch
         differs = after.exceptAll(before).select(PART).union(before.exceptAll(after).select(PART))
         changed = sorted(row[PART] for row in differs.distinct().collect())
         if changed:

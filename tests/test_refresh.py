@@ -110,3 +110,12 @@ def test_an_unfinished_write_is_not_seen(spark):
     assert stored.read().collect() == [] and stored.read().columns == ["id", PART]
     with pytest.raises(ValueError, match="other parts"):
         stored.replace(rows, ["b2"])
+
+
+def test_a_first_write_makes_no_copy_of_the_rows(spark, tmp_path, monkeypatch):
+    def copied(table):
+        raise AssertionError("rows were stored twice")
+    monkeypatch.setattr("marketlens.sources.parts.landed", copied)
+    table = PartedTable(spark, str(tmp_path / "t"))
+    assert table.fold(spark.createDataFrame([(1, "a"), (2, "b")], "k int, part string"), ["k"], also=["c"]) == ["a", "b", "c"]
+    assert {tuple(row) for row in table.read().collect()} == {(1, "a"), (2, "b")}
