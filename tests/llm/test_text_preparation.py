@@ -280,6 +280,16 @@ def test_passages_with_changed_words_are_found(spark):
     assert found <= set(planted) and missed["none"] == 0 and all(n <= 10 for n in missed.values()), missed
 
 
+def test_every_short_run_of_words_is_a_seed(spark):
+    """Made-up passages of 60 words with every fifth one changed share nothing longer than four words."""
+    texts = []
+    for doc in range(0, 600, 2):
+        copy = [f"other{doc}x{i}" if i % 5 == 4 else f"w{doc}x{i}" for i in range(60)]
+        texts += [(doc, " ".join(f"w{doc}x{i}" for i in range(60))), (doc + 1, " ".join(copy))]
+    found = fuzzy_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in found} == {(doc + 1, doc) for doc in range(0, 600, 2)}
+
+
 def test_runs_of_one_word_are_found_whole(spark):
     texts = [(1, "a b c " + "buy " * 70), (2, "x y " + "buy " * 400 + "z")]
     found = fuzzy_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
