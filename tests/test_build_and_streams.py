@@ -240,6 +240,28 @@ def test_messy_csv_keeps_text_and_sets_bad_lines_aside(spark):
     assert len(rejects) == 2 and any("extra" in t for t in rejects)
 
 
+def test_messy_csv_reads_one_file_in_many_tasks(spark, tmp_path):
+    from marketlens.sources.review_text import load_messy_csv
+
+    # Made-up comments with line breaks, quotes and commas wherever a split may fall, and a stray quote.
+    comments = ["plain", 'two\nlines, "quoted"', '\n\n"\n', "a,\n" * 40, '","', "", '"\r\n,"']
+    rows = [(str(i), comments[i % 7], "end") for i in range(300)]
+    quoted = ["id,comment,last", *(",".join('"' + field.replace('"', '""') + '"' for field in row) for row in rows), '300,5" wide,end', "301,short"]
+    (tmp_path / "one.csv").write_bytes("\n".join(quoted).encode() + b"\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        load_messy_csv(spark, str(tmp_path / "one.csv"), ["id", "comment", "last"], *(str(tmp_path / name) for name in ("good", "bad", "parsed")))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(list((tmp_path / "parsed").glob("*.parquet"))) > 1
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "good")).collect())) == sorted([*rows, ("300", '5" wide', "end")])
+    assert [row.raw_text for row in spark.read.parquet(str(tmp_path / "bad")).collect()] == ["301,short"]
+
+
 @pytest.mark.parametrize("name", ["raw_ingest", "warehouse_build", "quality_report"])
 def test_a_later_run_leaves_earlier_results_readable(spark, name):
     first = getattr(jobs, name)(spark, _folder("sf0.001"))
