@@ -290,6 +290,19 @@ def test_every_short_run_of_words_is_a_seed(spark):
     assert {(row.doc_id, row.source_doc_id) for row in found} == {(doc + 1, doc) for doc in range(0, 600, 2)}
 
 
+def test_alignments_are_judged_together_as_each_would_be():
+    """No part that is found reaches from one alignment into the next, also where both are equal up to there."""
+    rng = np.random.default_rng(2)
+    sizes = [0, 1, 49, 50, 30, 30, *rng.integers(40, 300, 60).tolist()]
+    same = [rng.random(size) < (rng.choice([0.7, 0.8, 0.9]) if i > 5 else 1) for i, size in enumerate(sizes)]
+    skipped = [(rng.random(size) < (0.02 if i > 5 else 0)) * rng.integers(1, 4, size) for i, size in enumerate(sizes)]
+    judge = lambda rows: list(zip(*(column.tolist() for column in fuzzy_passages.alike(
+        np.concatenate([same[i] for i in rows]), np.concatenate([skipped[i] for i in rows]), np.cumsum([0, *(sizes[i] for i in rows)]))), strict=True))
+    together = judge(range(len(sizes)))
+    assert together == [(i, *part) for i in range(len(sizes)) for _, *part in judge([i])]
+    assert together[0] == (3, 0, 50, 1.0) and len(together) > 20
+
+
 def test_runs_of_one_word_are_found_whole(spark):
     texts = [(1, "a b c " + "buy " * 70), (2, "x y " + "buy " * 400 + "z")]
     found = fuzzy_passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
